@@ -1,0 +1,14 @@
+"""Sales marts and invoice reports against their reference SQL."""
+
+import pytest
+from conftest import assert_matches_sql
+
+from ledgerline.plans import reference_sql, sales
+
+CASES = ["net_sales_12_months"]
+
+
+@pytest.mark.parametrize("name", CASES)
+def test_matches_reference_sql(spark, root, duck, name):
+    df = getattr(sales, name)(spark, root)
+    assert_matches_sql(df, duck, reference_sql.load(name), name)
