@@ -105,11 +105,11 @@ def parse_date_multi(c: str | Column, earliest: dt.date = EARLIEST) -> Column:
     """
     t = trim_ws(c)
     parsed = F.coalesce(
-        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, F.lit("yyyy-MM-dd"))),
+        F.when(t.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(t, "yyyy-MM-dd")),
         F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"),
                F.to_date(F.try_to_timestamp(t, F.lit("yyyy-MM-dd HH:mm:ss")))),
-        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, F.lit("MM/dd/yyyy"))),
-        F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, F.lit("yyyyMMdd"))),
+        F.when(t.rlike(r"^\d{2}/\d{2}/\d{4}$"), F.try_to_date(t, "MM/dd/yyyy")),
+        F.when(t.rlike(r"^\d{8}$"), F.try_to_date(t, "yyyyMMdd")),
         _month_name_date_safe(t),
     )
     return F.when(parsed >= F.lit(earliest), parsed)
@@ -120,4 +120,4 @@ def _month_name_date_safe(t: Column) -> Column:
     month_no = F.array_position(F.array(*[F.lit(x) for x in _MONTHS]), F.upper(F.regexp_extract(t, pattern, 2)))
     text = F.concat_ws("-", F.regexp_extract(t, pattern, 3), F.lpad(month_no.cast("string"), 2, "0"),
                        F.regexp_extract(t, pattern, 1))
-    return F.when(t.rlike(pattern) & (month_no > 0), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(t.rlike(pattern) & (month_no > 0), F.try_to_date(text, "yyyy-MM-dd"))

@@ -28,11 +28,17 @@ def newest_per_key(df: DataFrame, keys: list[str], order_col: str = "_modified",
     else:
         agg = F.min if smallest else F.max
         picked = df.groupBy(*keys).agg(agg(F.struct(order_col, *others)).alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in [order_col] + others]).select(*df.columns)
+    fields = others if order_col in keys else [order_col] + others
+    return picked.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in fields]).select(*df.columns)
 
 
 def with_key_count(df: DataFrame, keys: list[str], name: str = "dup_count") -> DataFrame:
-    """Add the number of rows sharing each key (nulls are ordinary key values)."""
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-    return df.join(counts, on=[df[k].eqNullSafe(counts[k]) for k in keys], how="inner") \
-        .select(*[df[c] for c in df.columns], counts[name])
+    """Add the number of rows sharing each key (nulls are ordinary key values).
+
+    Counting is an aggregation with map-side combine; the counts are joined back on the
+    key, where AQE splits a hot key's partition on the (larger) row side.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name)).select(
+        *[F.col(k).alias(f"_key_{i}") for i, k in enumerate(keys)], name)
+    cond = [F.col(k).eqNullSafe(F.col(f"_key_{i}")) for i, k in enumerate(keys)]
+    return df.join(counts, cond, "inner").select(*df.columns, name)

@@ -11,6 +11,11 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Lazily built DataFrames per (session, path, modification time). Reusing the handle
+# saves the file listing and footer read on the driver; a rewritten local file has a new
+# modification time and is read afresh. Remote paths are not cached.
+_HANDLES: dict[tuple, DataFrame] = {}
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` under ``root``."""
@@ -19,7 +24,15 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
     """Read table ``name`` from ``root``, optionally projecting ``columns``."""
-    df = spark.read.parquet(table_path(root, name))
+    path = table_path(root, name)
+    df = None
+    if os.path.exists(path):
+        key = (id(spark), os.path.abspath(path), os.stat(path).st_mtime_ns)
+        df = _HANDLES.get(key)
+        if df is None:
+            df = _HANDLES[key] = spark.read.parquet(path)
+    else:
+        df = spark.read.parquet(path)
     return df.select(*columns) if columns else df
 
 
