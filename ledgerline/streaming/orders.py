@@ -1,6 +1,97 @@
-"""Order stream ingestion (placeholder for schema, filled below)."""
+"""Order stream: quarantine invalid records, drop redeliveries, write orders and items.
+
+Records are JSON text with arrival time. Invalid JSON is recognised by Spark's corrupt
+record column and sent, with its arrival time, to a quarantine folder. Redeliveries of
+an order are dropped by streaming de-duplication on the order id (the first arrival
+wins); with ``dedup_horizon`` set, the de-duplication state is bounded by a watermark on
+arrival time, which is right when redeliveries never come later than that horizon.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from ledgerline.streaming.runner import to_parquet
 
 ORDER_SCHEMA = ("customerID bigint, orderId bigint, "
                 "products array<struct<productId string, quantity bigint, soldPrice double>>, salesRepId string, "
                 "shippingAddress struct<address string, attention string, city string, state string, zip string>, "
                 "submittedAt string, _corrupt string")
+EVENT_SCHEMA = "received_at timestamp, value string"
+
+
+def parse_orders(events: DataFrame) -> DataFrame:
+    """Parse each record; ``_valid`` is false for text that is not valid JSON."""
+    o = F.from_json("value", ORDER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
+    parsed = events.select("received_at", "value", o.alias("o"))
+    return parsed.withColumn("_valid", F.col("o").isNotNull() & F.col("o._corrupt").isNull())
+
+
+def quarantine(parsed: DataFrame) -> DataFrame:
+    return parsed.filter(~F.col("_valid")).select("received_at", "value")
+
+
+def valid_orders(parsed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """One row per order id (first arrival), with typed header fields."""
+    v = parsed.filter(F.col("_valid")).withColumn("order_id", F.col("o.orderId"))
+    if dedup_horizon:
+        v = v.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["order_id"])
+    else:
+        v = v.dropDuplicates(["order_id"])
+    return v.select(
+        "order_id", "received_at",
+        F.col("o.customerID").alias("customer_id"), F.col("o.salesRepId").alias("sales_rep_id"),
+        F.col("o.shippingAddress.state").alias("shipping_state"),
+        F.col("o.shippingAddress").alias("shipping_address"),
+        F.try_to_timestamp(F.col("o.submittedAt")).alias("submitted_at"),
+        F.col("o.products").alias("products"))
+
+
+def order_rows(orders: DataFrame) -> DataFrame:
+    return orders.select("order_id", "received_at", "customer_id", "sales_rep_id", "shipping_address", "submitted_at",
+                         F.to_date("submitted_at").alias("submitted_date"))
+
+
+def order_items(orders: DataFrame) -> DataFrame:
+    """One row per product of each kept order, with its 0-based position."""
+    x = orders.select("*", F.posexplode("products").alias("product_index", "p"))
+    return x.select("order_id", F.col("product_index").cast("int").alias("product_index"),
+                    F.col("p.productId").alias("product_id"), F.col("p.quantity").alias("quantity"),
+                    F.col("p.soldPrice").alias("sold_price"), "customer_id", "sales_rep_id", "shipping_state",
+                    "submitted_at")
+
+
+def start_order_ingest(events: DataFrame, out_dir: str, checkpoint_dir: str,
+                       dedup_horizon: str | None = None, available_now: bool = True) -> dict:
+    """Start the three sink queries (quarantine, orders by submitted date, items), each
+    with its own checkpoint. Returns the queries and their output folders."""
+    parsed = parse_orders(events)
+    kept = valid_orders(parsed, dedup_horizon)
+    paths = {k: os.path.join(out_dir, k) for k in ("quarantine", "orders", "items")}
+    cks = {k: os.path.join(checkpoint_dir, k) for k in paths}
+    queries = {
+        "quarantine": to_parquet(quarantine(parsed), paths["quarantine"], cks["quarantine"], available_now=available_now),
+        "orders": to_parquet(order_rows(kept), paths["orders"], cks["orders"], partition_by=["submitted_date"],
+                             available_now=available_now),
+        "items": to_parquet(order_items(kept), paths["items"], cks["items"], available_now=available_now),
+    }
+    return {"queries": queries, "paths": paths}
+
+
+def hourly_revenue(events: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """Orders and revenue (rounded to cents) per UTC hour of submission.
+
+    Invalid records and records without a submission time are skipped before the
+    redelivery de-duplication, so an order counts once in the hour it was submitted.
+    """
+    parsed = parse_orders(events)
+    dated = parsed.filter(F.col("o.submittedAt").isNotNull())
+    kept = valid_orders(dated, dedup_horizon)
+    revenue = F.aggregate("products", F.lit(0.0).cast("double"),
+                          lambda acc, p: acc + F.coalesce(p["quantity"] * p["soldPrice"], F.lit(0.0)))
+    x = kept.select(F.window("submitted_at", "1 hour").alias("w"), revenue.alias("rev"))
+    return x.groupBy("w").agg(F.count(F.lit(1)).alias("orders"), F.round(F.sum("rev"), 2).alias("revenue")) \
+        .select(F.col("w.start").alias("window_start"), "orders", "revenue")
