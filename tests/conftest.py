@@ -131,5 +131,8 @@ def assert_same_rows(actual, expected, context=""):
 
 
 def assert_matches_sql(spark_df, con, sql, context=""):
-    columns = spark_df.columns
+    """Compare on the columns the SQL returns (every one must exist in the query)."""
+    columns = list(con.sql(sql).columns)
+    missing = [c for c in columns if c not in spark_df.columns]
+    assert not missing, f"{context}: query lacks columns {missing}"
     assert_same_rows(rows_of_spark(spark_df, columns), rows_of_duck(con, sql, columns), context)
