@@ -161,3 +161,30 @@ def dq_table_diff_orders(spark: SparkSession, root: str) -> DataFrame:
                    F.coalesce("count_a", F.lit(0)).cast("bigint").alias("count_a"),
                    F.coalesce("count_b", F.lit(0)).cast("bigint").alias("count_b"))
     return out.filter(F.col("count_a") != F.col("count_b"))
+
+
+def drift_report(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split delivered files by whether their values fit the declared column types.
+
+    A value conflicts when its text is present but does not cast to the declared type.
+    Returns (conformed rows of the files without conflicts, one row per rejected file
+    and column with its number of conflicting values). The per-file verdict is an
+    aggregation, joined back to the lines as a semi/anti join on the file name.
+    """
+    from ledgerline.sources.order_files import ORDER_TYPES, type_order_lines, unify_order_lines
+    text = unify_order_lines(batches)
+    typed = type_order_lines(text)
+    flags = [(F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()).alias(f"_bad_{c}") for c in ORDER_TYPES]
+    both = typed.join(text.select("ingest_file", "line_no", *[F.col(c).alias(f"_t_{c}") for c in ORDER_TYPES]),
+                      ["ingest_file", "line_no"]).select(*typed.columns, *flags)
+    per_file = both.groupBy("ingest_file").agg(*[F.count_if(f"_bad_{c}").alias(c) for c in ORDER_TYPES])
+    rejects = per_file.select("ingest_file", F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(c).alias("bad_values")) for c in ORDER_TYPES])).alias("r")) \
+        .select("ingest_file", "r.column_name", "r.bad_values").filter(F.col("bad_values") > 0)
+    conformed = typed.join(rejects.select("ingest_file").distinct(), "ingest_file", "left_anti")
+    return conformed, rejects
+
+
+def ingest_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Conformed order lines of the files whose values fit the declared types."""
+    return drift_report(Tables(spark, root).order_batches)[0]

@@ -60,14 +60,17 @@ def unify_order_lines(batches: DataFrame) -> DataFrame:
                        F.transform(_split(F.col("line"), F.col("_fmt")), lambda h: F.lower(trim_ws(h))).alias("_names")))
     data = x.filter(F.col("_fmt").isNotNull() & ~(delimited & (F.col("line_no") == 0)))
     data = data.join(headers, data["batch_file"] == headers["_h_file"], "left")
-    values = _split(F.col("line"), F.col("_fmt"))
-    n = F.least(F.size("_names"), F.size(values))
-    by_name = F.when(F.col("_names").isNotNull(),
-                     F.map_from_arrays(F.slice(F.col("_names"), 1, n), F.slice(values, 1, n)))
+    # Split and map once per line, as columns of their own: Spark does not share a
+    # subexpression across the conditional branches of 19 field extractions, and keeps a
+    # projection separate when inlining it would repeat an expensive expression.
+    data = data.withColumn("_vals", F.when(F.col("_fmt") != "fixed", _split(F.col("line"), F.col("_fmt"))))
+    n = F.least(F.size("_names"), F.size("_vals"))
+    data = data.withColumn("_map", F.when(F.col("_names").isNotNull(),
+                                          F.map_from_arrays(F.slice(F.col("_names"), 1, n), F.slice(F.col("_vals"), 1, n))))
     fields = []
     for name, (start, length) in zip(ORDER_FIELDS, FIXED_LAYOUT):
         raw = F.when(F.col("_fmt") == "fixed", F.substring("line", start, length)).otherwise(
-            F.try_element_at(by_name, F.lit(name)))
+            F.try_element_at(F.col("_map"), F.lit(name)))
         fields.append(_null_text(raw).alias(name))
     return data.select(F.col("batch_file").alias("ingest_file"), "line_no", *fields)
 
