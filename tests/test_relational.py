@@ -94,3 +94,24 @@ def test_udfs_in_api_and_sql(spark):
     assert spark.sql("SELECT initials('big red dog') AS i").first().i == "BRD"
     plain = udfs.python_udf(lambda s: s[::-1] if s else None)
     assert df.select(plain("n").alias("r")).first().r == "eel nna yram"
+
+
+def test_match_callers_tiers(spark):
+    from ledgerline.plans import calls
+    # made-up phone numbers for the test
+    contacts = spark.createDataFrame([
+        ("c2", "555-123-4567", dt.datetime(2024, 1, 1)), ("c1", "(555) 123 4567", dt.datetime(2024, 1, 1)),
+        ("c9", "5551234567", dt.datetime(2023, 1, 1)), ("c3", "1 800 555 0000", dt.datetime(2024, 1, 1)),
+        ("c4", "44 20 7946 0000", dt.datetime(2024, 1, 1)), ("c5", "99912345678", dt.datetime(2024, 1, 1))],
+        "company_id string, phone string, _modified timestamp")
+    callers = spark.createDataFrame([("a", "555.123.4567 x12"), ("b", "8005550000"), ("d", "2079460000"),
+                                     ("e", "0012345678"), ("f", "123"), ("g", "12345678"), ("h", "775551234567")],
+                                    "call_id string, caller string")
+    got = {r.call_id: (r.company_id, r.tier) for r in calls.match_callers(callers, contacts).collect()}
+    assert got["a"] == ("c1", 1)      # newest owners tie: lowest company id
+    assert got["b"] == ("c3", 2)      # contact without its leading 1
+    assert got["d"] == ("c4", 3)      # contact without two leading digits
+    assert got["e"] == ("c5", 5)      # leading zeros dropped, then contained
+    assert got["h"] == ("c1", 4)      # caller without two leading digits
+    assert got["f"] == (None, None)
+    assert got["g"] == ("c5", 5)      # contained in a longer contact number
