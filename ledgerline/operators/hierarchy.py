@@ -4,8 +4,8 @@ Pointer jumping: every pending node replaces its pointer by its target's pointer
 the target's distance, so chains of length d are resolved in about log2(d) rounds of one
 equi-join each, all distributed. A round that resolves nothing proves the remaining
 pending nodes sit on or lead into a cycle. Lineage is cut after every round with
-``DataFrame.checkpoint`` in the session's shared checkpoint folder, so a lost executor
-recomputes at most one round. The driver only sees one count per round.
+``DataFrame.checkpoint`` in the session's shared checkpoint folder (``cut_lineage``), so
+a lost executor recomputes at most one round. The driver only sees one count per round.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import shared_dir
+from ledgerline.session import cut_lineage
 
 RESOLVED, PENDING, DEAD = "R", "P", "D"
 
@@ -28,8 +28,6 @@ def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str],
     dead node or a cycle. Returns ``node_cols`` plus ``end_<c>`` for each node column and
     ``steps`` (both null for dead chains).
     """
-    spark = nodes.sparkSession
-    shared_dir(spark)
     ends = [f"_end_{c}" for c in node_cols]
     known = nodes.select(*[F.col(c).alias(f"_k_{c}") for c in node_cols]).withColumn("_exists", F.lit(True))
     x = nodes.select(*node_cols, *[F.col(n).alias(f"_nx_{i}") for i, n in enumerate(next_cols)],
@@ -42,7 +40,8 @@ def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str],
         F.when(F.col("_terminal"), F.lit(0)).otherwise(F.lit(1)).alias("_dist"),
         F.when(F.col("_terminal"), F.lit(RESOLVED))
          .when(F.col("_exists").isNull(), F.lit(DEAD)).otherwise(F.lit(PENDING)).alias("_status"),
-    ).checkpoint()
+    )
+    state = cut_lineage(state)
 
     pending = state.filter(F.col("_status") == PENDING).count()
     rounds = 0
@@ -58,7 +57,9 @@ def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str],
             *[F.when(move & (F.col("_t_status") != DEAD), F.col(f"_t{e}")).otherwise(F.col(e)).alias(e) for e in ends],
             F.when(move, F.col("_dist") + F.col("_t_dist")).otherwise(F.col("_dist")).alias("_dist"),
             F.when(move, F.col("_t_status")).otherwise(F.col("_status")).alias("_status"),
-        ).checkpoint()
+        )
+        previous, state = state, cut_lineage(state)
+        previous.unpersist()
         still = state.filter(F.col("_status") == PENDING).count()
         if still == pending:
             break

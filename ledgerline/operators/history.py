@@ -40,15 +40,19 @@ def month_end_snapshots(history: DataFrame, keys: list[str], first: dt.date, las
                         order_col: str = "_modified", deleted_col: str = "_deleted") -> DataFrame:
     """Monthly snapshots in one pass over the history.
 
-    The state at month start M is the newest version with ``order_col`` before M. A
-    version is that newest one exactly for the months M with its own time < M <= the
-    next version's time, so each version is expanded to those months only: the work is
-    proportional to the snapshot rows written, not to months x table size. ``_archive``
-    is the month before M. Deleted states are left out.
+    The state at month start M is the newest version with ``order_col`` before M. Only a
+    month's newest version can be such a state; it is the state for the months M after
+    its own month up to the month of the next such version, so each is expanded to
+    those months only: the work is proportional to the snapshot rows written, not to
+    months x table size. ``_archive`` is the month before M. Deleted states are left out.
     """
-    per_time = newest_per_key(history, keys + [order_col], order_col)
-    nxt = F.lead(order_col).over(Window.partitionBy(*keys).orderBy(order_col))
-    x = per_time.withColumn("_next", nxt)
+    # Only the newest version of each month can be a month-start state, so versions are
+    # first reduced per (key, month) by an aggregation; the window below then sorts at
+    # most one row per month for a key, however many versions that key has.
+    monthly = newest_per_key(history.withColumn("_vmonth", F.trunc(utc_date(order_col), "month")),
+                             keys + ["_vmonth"], order_col)
+    nxt = F.lead(order_col).over(Window.partitionBy(*keys).orderBy("_vmonth"))
+    x = monthly.withColumn("_next", nxt).drop("_vmonth")
     # First month start strictly after the version time.
     start = F.add_months(F.trunc(utc_date(order_col), "month"), 1)
     # Last month start at or before the next version time, capped at the last snapshot.

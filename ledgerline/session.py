@@ -68,3 +68,24 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the shared folder for one job's intermediate output."""
     return os.path.join(shared_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def has_shared_dir(spark: SparkSession) -> bool:
+    """Whether a shared checkpoint folder is configured for this session."""
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def cut_lineage(df):
+    """Materialize ``df`` reliably in the shared checkpoint folder when one is configured.
+
+    Without one, the rows are cached instead: the plan still runs, and a lost executor's
+    partitions are recomputed from lineage rather than read back. No machine-local
+    folder is ever used.
+    """
+    spark = df.sparkSession
+    if has_shared_dir(spark):
+        shared_dir(spark)
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
