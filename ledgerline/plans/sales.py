@@ -78,9 +78,9 @@ def sales_tax_report(spark: SparkSession, root: str) -> DataFrame:
                       line_cols=["product_id", "line_type", "quantity", "line_amount"])
     kept = kept.join(t.products.select("product_id", "standard_cost"), "product_id", "left")
     sale = _is("line_type", "SALE")
-    per_invoice = kept.groupBy("invoice_id").agg(
-        F.first("ship_to_state").alias("ship_to_state"),
-        F.first("settlement_discount").alias("settlement_discount"),
+    # Header columns depend on invoice_id alone, so grouping by them changes nothing but
+    # keeps this a hash aggregation (``first`` of a string would force a sort-based one).
+    per_invoice = kept.groupBy("invoice_id", "ship_to_state", "settlement_discount").agg(
         F.sum(F.when(sale, F.col("line_amount")).otherwise(_zero())).alias("gross"),
         F.sum(F.when(sale, F.coalesce(F.col("quantity") * F.col("standard_cost"), _zero())).otherwise(_zero())).alias("cost"),
         F.sum(F.when(_is("line_type", "RETURN"), F.col("line_amount")).otherwise(_zero())).alias("returns"))
