@@ -115,3 +115,21 @@ def test_match_callers_tiers(spark):
     assert got["h"] == ("c1", 4)      # caller without two leading digits
     assert got["f"] == (None, None)
     assert got["g"] == ("c5", 5)      # contained in a longer contact number
+
+
+def test_territory_rules_and_assignment(spark):
+    from ledgerline.plans import territory as T
+    defs = spark.createDataFrame([("EAST", "hospital, clinic", "100,101"), ("WEST", "HOSPITAL", "900"),
+                                  ("ZEAST", "hospital", "100"), ("GOV", "government", "")],
+                                 "territory string, verticals string, zip3s string")
+    rules = T.territory_rules(defs)
+    assert rules.filter("zip3 = '100' AND vertical = 'HOSPITAL'").first().territory == "EAST"  # overlap: smallest
+    facts = spark.createDataFrame([
+        (1, "c1", None, "100", "HOSPITAL"), (2, "c2", "p9", "100", "HOSPITAL"), (3, "c3", None, "101", "CLINIC"),
+        (4, "c4", None, "555", "GOVERNMENT"), (5, "c5", None, "555", "HOSPITAL"), (6, "c6", None, None, None)],
+        "invoice_id int, customer_key string, product_id string, zip3 string, vertical string")
+    co = spark.createDataFrame([("c1", "KEY")], "customer_key string, territory string")
+    po = spark.createDataFrame([("p9", "PRODUCT-DESK")], "product_id string, territory string")
+    out = {r.invoice_id: (r.territory, r.rule) for r in T.assign_territory(facts, rules, co, po).collect()}
+    assert out == {1: ("KEY", "customer"), 2: ("PRODUCT-DESK", "product"), 3: ("EAST", "zip3_vertical"),
+                   4: ("GOV", "vertical"), 5: ("unknown", "unknown"), 6: ("unknown", "unknown")}
