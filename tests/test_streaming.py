@@ -69,3 +69,22 @@ def test_stream_equals_batch_and_late_rows(spark, root, tmp_out):
         .count().select(F.col("w.start").alias("window_start"), "traffic_source", F.col("count").alias("n"))
     joined = counts.join(all_rows, ["window_start", "traffic_source"], "left")
     assert joined.filter(F.col("n").isNull() | (F.col("events") > F.col("n"))).count() == 0
+
+
+def test_medallion_restart_matches_batch(spark, root, tmp_out):
+    events = spark.read.parquet(os.path.join(root, "web_events.parquet"))
+    src = os.path.join(tmp_out, "src")
+    os.makedirs(src)
+    cut = events.selectExpr("percentile_approx(unix_micros(received_at), 0.5)").first()[0]
+    halves = [events.filter(F.unix_micros("received_at") < cut), events.filter(F.unix_micros("received_at") >= cut)]
+    out, ck = os.path.join(tmp_out, "tables"), os.path.join(tmp_out, "ck")
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(os.path.join(tmp_out, f"h{i}"))
+        part = [p for p in os.listdir(os.path.join(tmp_out, f"h{i}")) if p.endswith(".parquet")][0]
+        os.rename(os.path.join(tmp_out, f"h{i}", part), os.path.join(src, f"part-{i}.parquet"))
+        os.utime(os.path.join(src, f"part-{i}.parquet"), (1_700_000_000 + i, 1_700_000_000 + i))
+        paths = cs.run_medallion(spark, src, out, ck)  # the second run resumes from the checkpoints
+    got = spark.read.parquet(paths["gold"])
+    want = cs.gold(cs.flatten(cs.bronze(events).dropDuplicates()).drop("row_digest"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert spark.read.parquet(paths["silver"]).count() == events.dropDuplicates().count()
