@@ -168,7 +168,7 @@ def drift_report(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A value conflicts when its text is present but does not cast to the declared type.
     Returns (conformed rows of the files without conflicts, one row per rejected file
-    and column with its number of conflicting values). The per-file verdict is an
+    and column with its number of conflicting values). The per-file decision is an
     aggregation, joined back to the lines as a semi/anti join on the file name.
     """
     from ledgerline.sources.order_files import ORDER_TYPES, type_order_lines, unify_order_lines
