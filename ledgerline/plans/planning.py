@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -137,3 +139,18 @@ def workflow_cycle_time(spark: SparkSession, root: str) -> DataFrame:
                     setup.cast("int").alias("setup_days"), activation.cast("int").alias("activation_days"),
                     F.datediff("first_invoice", "created_on").alias("days_to_first_invoice"))
 
+
+
+def sales_horizon(spark: SparkSession, root: str, start: dt.date = dt.date(2024, 7, 1), months: int = 12) -> DataFrame:
+    """Sold quantity per item and site for each of the ``months`` months from ``start``,
+    one column per month offset (m0 = the start month), as planning horizons are laid out."""
+    from ledgerline.operators.planning import horizon_pivot
+    t = Tables(spark, root)
+    end = F.add_months(F.lit(start), months)
+    kept = live_lines(t.invoice_lines, t.invoice_headers, ["date_invoiced"],
+                      line_cols=["product_id", "line_type", "quantity", "warehouse"],
+                      header_filter=(F.col("date_invoiced") >= F.lit(start)) & (F.col("date_invoiced") < end),
+                      line_filter=F.col("line_type") == "SALE")
+    kept = kept.select(F.col("product_id").alias("item_id"), trim_ws("warehouse").alias("site"), "date_invoiced",
+                       F.coalesce("quantity", F.lit(0)).alias("quantity"))
+    return horizon_pivot(kept, ["item_id", "site"], "date_invoiced", "quantity", start, months)

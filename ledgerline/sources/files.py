@@ -170,3 +170,13 @@ def compact_files(spark: SparkSession, src: str, dst: str, files: int, by: list[
     df = df.repartition(files, *by) if by else df.coalesce(files)
     df.write.mode("overwrite").parquet(dst)
     return dst
+
+
+def scan_table(spark: SparkSession, name: str, sql: str | None = None) -> DataFrame:
+    """A catalog table or view by name, or the result of a SQL query over catalog tables."""
+    return spark.sql(sql) if sql else spark.table(name)
+
+
+def from_rows(spark: SparkSession, rows, schema=None) -> DataFrame:
+    """A small lookup table from lists, dicts, ``Row`` objects or a pandas frame."""
+    return spark.createDataFrame(rows, schema)
