@@ -154,3 +154,23 @@ def sales_horizon(spark: SparkSession, root: str, start: dt.date = dt.date(2024,
     kept = kept.select(F.col("product_id").alias("item_id"), trim_ws("warehouse").alias("site"), "date_invoiced",
                        F.coalesce("quantity", F.lit(0)).alias("quantity"))
     return horizon_pivot(kept, ["item_id", "site"], "date_invoiced", "quantity", start, months)
+
+
+def order_intake(spark: SparkSession, root: str, from_fiscal_year: int = 2025) -> DataFrame:
+    """Booked live sale lines from a fiscal year (July to June, named by its ending year)
+    on, with quantity in eaches and amount in USD at the rate valid on the invoice date.
+
+    The fiscal-year bound becomes a date filter on the headers, so it reaches the scan."""
+    t = Tables(spark, root)
+    first_day = dt.date(from_fiscal_year - 1, 7, 1)
+    h = t.invoice_headers.filter(F.col("date_invoiced") >= F.lit(first_day))
+    h = attach_usd_rate(h.select("invoice_id", "source_system", "customer_id", "date_invoiced", "currency", "_deleted"),
+                        t.exchange_rates)
+    kept = live_lines(t.invoice_lines, h, ["source_system", "customer_id", "date_invoiced", "currency", "rate"],
+                      line_cols=["product_id", "line_type", "quantity", "uom", "line_amount"],
+                      line_filter=F.col("line_type") == "SALE")
+    conv = convert_units(kept, t.uom_conversions)
+    return conv.select("invoice_id", "line_no", "source_system", "customer_id", "date_invoiced",
+                       F.year(F.add_months("date_invoiced", 6)).alias("fiscal_year"), "product_id", "uom", "quantity",
+                       (F.col("quantity") * F.col("factor")).cast("decimal(38,7)").alias("quantity_ea"),
+                       "currency", "line_amount", (F.col("line_amount") * F.col("rate")).cast("double").alias("amount_usd"))
