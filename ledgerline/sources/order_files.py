@@ -98,3 +98,31 @@ def file_stamp(batch_file: str | Column) -> Column:
     f = F.col(batch_file) if isinstance(batch_file, str) else batch_file
     digits = F.regexp_extract(f, r"(?<![0-9])([0-9]{14})(?![0-9])", 1)
     return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHHmmss")))
+
+
+def read_order_files(spark, folder: str) -> DataFrame:
+    """Order backup files read straight from a folder: fixed-width ``*.txt`` through the
+    text reader, ``*.tsv`` and ``*.csv`` through the CSV reader with their header lines
+    (which handles quoting natively), all fields as text, then unioned by name and typed.
+    Each row keeps its source file in ``ingest_file``."""
+    import os
+    present = {os.path.splitext(f)[1] for f in os.listdir(folder)}
+    parts = []
+    if ".txt" in present:
+        fixed = spark.read.text(os.path.join(folder, "*.txt")).select(
+            F.col("_metadata.file_name").alias("ingest_file"),
+            *[F.substring("value", s, n).alias(name) for name, (s, n) in zip(ORDER_FIELDS, FIXED_LAYOUT)])
+        parts.append(fixed)
+    for suffix, sep in ((".tsv", "\t"), (".csv", ",")):
+        if suffix not in present:
+            continue
+        d = (spark.read.option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+             .csv(os.path.join(folder, f"*{suffix}")))
+        d = d.toDF(*[c.strip().lower() for c in d.columns])
+        parts.append(d.select(F.col("_metadata.file_name").alias("ingest_file"),
+                              *[(F.col(c) if c in d.columns else F.lit(None)).cast("string").alias(c) for c in ORDER_FIELDS]))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    cleaned = out.select("ingest_file", *[_null_text(F.col(c)).alias(c) for c in ORDER_FIELDS])
+    return type_order_lines(cleaned)

@@ -90,3 +90,20 @@ def test_order_files_match_a_plain_parser(spark):
         assert r.order_id == 7 and r.sales_rep_address == "1 Main St, Apt 2" and r.sales_rep_zip == "01234"
         assert r.shipping_address_attention is None and r.product_sold_price is None and r.product_quantity == 3
         assert r.submitted_at.timestamp() == 1700000000
+
+
+def test_order_files_from_a_folder_match_the_line_table(spark, root, tmp_out):
+    """Write the test table's backup lines back out as files, read the folder, compare."""
+    from ledgerline.sources.order_files import read_order_files
+    lines = read_table(spark, root, "order_batches").orderBy("batch_file", "line_no").collect()
+    by_file = {}
+    for r in lines:
+        by_file.setdefault(r.batch_file, []).append(r.line)
+    for name, rows in by_file.items():
+        with open(os.path.join(tmp_out, name), "w") as f:
+            f.write("\n".join(rows) + "\n")
+    from_files = read_order_files(spark, tmp_out)
+    from_lines = unify_order_batches(read_table(spark, root, "order_batches")).drop("line_no")
+    cols = [c for c in from_lines.columns]
+    assert from_files.select(*cols).exceptAll(from_lines.select(*cols)).count() == 0
+    assert from_lines.select(*cols).exceptAll(from_files.select(*cols)).count() == 0
