@@ -126,7 +126,8 @@ def gold(silver_rows: DataFrame) -> DataFrame:
 
 
 def run_medallion(spark: SparkSession, source_dir: str, out_dir: str, checkpoint_dir: str,
-                  files_per_trigger: int = 1, bronze_files_per_trigger: int = 10_000) -> dict[str, str]:
+                  files_per_trigger: int = 1, bronze_files_per_trigger: int = 10_000,
+                  partitions: int | None = None) -> dict[str, str]:
     """Files to bronze (partitioned by event date), bronze streamed to silver (exact
     de-duplication, see ``append_new_rows``), then the
     gold table written from silver. Each streaming stage keeps its own checkpoint, so a
@@ -137,11 +138,13 @@ def run_medallion(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     paths = {k: os.path.join(out_dir, k) for k in ("bronze", "silver", "gold")}
     raw = file_stream(spark, source_dir, EVENT_SCHEMA, files_per_trigger=files_per_trigger)
     run_until_done(to_parquet(bronze(raw), paths["bronze"], os.path.join(checkpoint_dir, "bronze"),
-                              partition_by=["event_date"]))
+                              partition_by=["event_date"], partitions=partitions))
     bronze_schema = spark.read.parquet(paths["bronze"]).schema
     b = file_stream(spark, paths["bronze"], bronze_schema, files_per_trigger=bronze_files_per_trigger)
-    q = (flatten(b).writeStream.option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
-         .foreachBatch(lambda df, _id: append_new_rows(df, paths["silver"])).trigger(availableNow=True).start())
+    from ledgerline.streaming.runner import state_partitions
+    with state_partitions(spark, partitions):
+        q = (flatten(b).writeStream.option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
+             .foreachBatch(lambda df, _id: append_new_rows(df, paths["silver"])).trigger(availableNow=True).start())
     run_until_done(q)
     gold(spark.read.parquet(paths["silver"])).write.mode("overwrite").parquet(paths["gold"])
     return paths

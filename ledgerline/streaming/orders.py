@@ -65,7 +65,8 @@ def order_items(orders: DataFrame) -> DataFrame:
 
 
 def start_order_ingest(events: DataFrame, out_dir: str, checkpoint_dir: str,
-                       dedup_horizon: str | None = None, available_now: bool = True) -> dict:
+                       dedup_horizon: str | None = None, available_now: bool = True,
+                       partitions: int | None = None) -> dict:
     """Start the three sink queries (quarantine, orders by submitted date, items), each
     with its own checkpoint. Returns the queries and their output folders."""
     parsed = parse_orders(events)
@@ -75,8 +76,9 @@ def start_order_ingest(events: DataFrame, out_dir: str, checkpoint_dir: str,
     queries = {
         "quarantine": to_parquet(quarantine(parsed), paths["quarantine"], cks["quarantine"], available_now=available_now),
         "orders": to_parquet(order_rows(kept), paths["orders"], cks["orders"], partition_by=["submitted_date"],
-                             available_now=available_now),
-        "items": to_parquet(order_items(kept), paths["items"], cks["items"], available_now=available_now),
+                             available_now=available_now, partitions=partitions),
+        "items": to_parquet(order_items(kept), paths["items"], cks["items"], available_now=available_now,
+                            partitions=partitions),
     }
     return {"queries": queries, "paths": paths}
 

@@ -11,6 +11,8 @@ entries again under the same id, which the reader collapses.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,26 @@ from pyspark.sql.streaming import StreamingQuery
 from ledgerline.operators.versions import newest_per_key
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Shuffle (and state store) partitions for a stream that starts inside the block.
+
+    A stateful stream fixes its number of state partitions when it first starts and keeps
+    it in its checkpoint; size it to the state, not to the batch (each micro-batch commits
+    every state partition). A started query runs on its own copy of the session, so the
+    setting is restored right after ``start``.
+    """
+    if not n:
+        yield
+        return
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", files_per_trigger: int = 1) -> DataFrame:
     """Streaming DataFrame over the files of ``path`` (oldest file first)."""
     return (spark.readStream.format(fmt).schema(schema)
@@ -25,7 +47,8 @@ def file_stream(spark: SparkSession, path: str, schema, fmt: str = "parquet", fi
 
 
 def to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[str] | None = None,
-               available_now: bool = True, processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
+               available_now: bool = True, processing_time: str | None = None, name: str | None = None,
+               partitions: int | None = None) -> StreamingQuery:
     """Append a stream to Parquet files with a checkpoint."""
     w = df.writeStream.format("parquet").option("path", path).option("checkpointLocation", checkpoint) \
         .outputMode("append")
@@ -34,17 +57,20 @@ def to_parquet(df: DataFrame, path: str, checkpoint: str, partition_by: list[str
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time or "1 second")
-    return w.start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.start()
 
 
-def to_update_log(df: DataFrame, path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def to_update_log(df: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                  partitions: int | None = None) -> StreamingQuery:
     """Run an aggregation in update mode, appending changed rows per batch to ``path``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("_batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
 
     w = df.writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write)
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 second")
-    return w.start()
+    with state_partitions(df.sparkSession, partitions):
+        return w.start()
 
 
 def read_update_log(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
