@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.text import mask
-from ledgerline.sources.order_files import file_stamp, unify_order_batches
+from ledgerline.sources.order_files import (ORDER_TYPES, file_stamp, type_order_lines, unify_order_batches,
+                                            unify_order_lines)
 from ledgerline.sources.tables import Tables
+from ledgerline.streaming.orders import ORDER_SCHEMA
 
 ORDER_COLUMNS = ["order_id", "submitted_at", "customer_id", "sales_rep_id", "shipping_address_attention",
                  "shipping_address_address", "shipping_address_city", "shipping_address_state", "shipping_address_zip"]
@@ -140,7 +142,6 @@ def append_new_files(batches: DataFrame, target_path: str) -> DataFrame:
 
 def stream_orders_exploded(events: DataFrame) -> DataFrame:
     """Valid order stream records, one row per product (order_id, product_id, quantity)."""
-    from ledgerline.streaming.orders import ORDER_SCHEMA
     parsed = events.select(F.from_json("value", ORDER_SCHEMA).alias("o"))
     valid = parsed.filter(F.col("o.orderId").isNotNull())
     return valid.select(F.col("o.orderId").alias("order_id"), F.explode("o.products").alias("p")).select(
@@ -171,7 +172,6 @@ def drift_report(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
     and column with its number of conflicting values). The per-file decision is an
     aggregation, joined back to the lines as a semi/anti join on the file name.
     """
-    from ledgerline.sources.order_files import ORDER_TYPES, type_order_lines, unify_order_lines
     text = unify_order_lines(batches)
     typed = type_order_lines(text)
     flags = [(F.col(f"_t_{c}").isNotNull() & F.col(c).isNull()).alias(f"_bad_{c}") for c in ORDER_TYPES]

@@ -8,6 +8,8 @@ one per file, so attaching them to the data lines is a small join.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -105,7 +107,6 @@ def read_order_files(spark, folder: str) -> DataFrame:
     text reader, ``*.tsv`` and ``*.csv`` through the CSV reader with their header lines
     (which handles quoting natively), all fields as text, then unioned by name and typed.
     Each row keeps its source file in ``ingest_file``."""
-    import os
     present = {os.path.splitext(f)[1] for f in os.listdir(folder)}
     parts = []
     if ".txt" in present:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date_of_micros
 from ledgerline.plans.clickstream import clean_email
-from ledgerline.streaming.runner import file_stream, to_parquet
+from ledgerline.streaming.runner import file_stream, run_until_done, state_partitions, to_parquet
 
 EVENT_SCHEMA = (
     "device string, ecommerce struct<purchase_revenue_in_usd double, total_item_quantity bigint, unique_items bigint>, "
@@ -134,14 +134,12 @@ def run_medallion(spark: SparkSession, source_dir: str, out_dir: str, checkpoint
     rerun picks up only new files and adds no duplicates. Bronze is partitioned by event
     date, so one source file becomes many bronze files; the silver stage therefore takes
     many more files per trigger than the raw stage."""
-    from ledgerline.streaming.runner import run_until_done
     paths = {k: os.path.join(out_dir, k) for k in ("bronze", "silver", "gold")}
     raw = file_stream(spark, source_dir, EVENT_SCHEMA, files_per_trigger=files_per_trigger)
     run_until_done(to_parquet(bronze(raw), paths["bronze"], os.path.join(checkpoint_dir, "bronze"),
                               partition_by=["event_date"], partitions=partitions))
     bronze_schema = spark.read.parquet(paths["bronze"]).schema
     b = file_stream(spark, paths["bronze"], bronze_schema, files_per_trigger=bronze_files_per_trigger)
-    from ledgerline.streaming.runner import state_partitions
     with state_partitions(spark, partitions):
         q = (flatten(b).writeStream.option("checkpointLocation", os.path.join(checkpoint_dir, "silver"))
              .foreachBatch(lambda df, _id: append_new_rows(df, paths["silver"])).trigger(availableNow=True).start())
