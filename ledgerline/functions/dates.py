@@ -32,6 +32,7 @@ def utc_date(ts: str | Column) -> Column:
 
 
 def micros_to_timestamp(micros: str | Column) -> Column:
+    """Timestamp of an epoch-microsecond value."""
     return F.timestamp_micros(col_of(micros))
 
 
@@ -42,6 +43,7 @@ def hour_start_of_micros(micros: str | Column) -> Column:
 
 
 def month_start(d: str | Column) -> Column:
+    """First day of the month."""
     return F.trunc(col_of(d), "month")
 
 

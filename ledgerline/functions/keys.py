@@ -37,4 +37,5 @@ def hash_key(*parts: str | Column) -> Column:
 
 
 def sha256_hex(c: str | Column) -> Column:
+    """Lower-case hex SHA-256 of a value's text."""
     return F.sha2(col_of(c).cast("string"), 256)

@@ -16,10 +16,11 @@ PLACEHOLDERS = ("", "null", "-", "n/a", "not provided", "not avail")
 
 # White space characters collapsed by ``collapse_spaces``: blank, tab, newline, carriage
 # return, form feed, vertical tab and the no-break space.
-_WS = r"[ \t\n\r\f\x0B ]"
+_WS = r"[ \t\n\r\f\x0B\u00a0]"
 
 
 def col_of(c: str | Column) -> Column:
+    """A Column from a column name or a Column."""
     return F.col(c) if isinstance(c, str) else c
 
 

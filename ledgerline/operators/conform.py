@@ -30,6 +30,7 @@ def upper_snake(name: str) -> str:
 
 
 def column_names_upper_snake(df: DataFrame) -> DataFrame:
+    """Rename every column to UPPER_SNAKE."""
     return df.toDF(*[upper_snake(c) for c in df.columns])
 
 
@@ -68,6 +69,7 @@ def conform_schema(df: DataFrame, schema: dict[str, str]) -> DataFrame:
 
 
 def void_to_string(df: DataFrame) -> DataFrame:
+    """Untyped (all-null) columns cast to string, so they can be written."""
     return df.select(*[F.col(f.name).cast("string").alias(f.name) if isinstance(f.dataType, NullType) else F.col(f.name)
                        for f in df.schema.fields])
 

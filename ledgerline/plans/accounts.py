@@ -92,6 +92,7 @@ def unknown_account(spark: SparkSession) -> DataFrame:
 
 
 def account_silver_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """Typed account dimension (hashed ``_id``, parsed dates and amounts) plus the unknown member."""
     return silver_accounts(bronze_accounts(_accounts(spark, root)))
 
 
@@ -115,6 +116,7 @@ def consolidate_account_sources(spark: SparkSession, root: str, sources: list[st
 # ---------------------------------------------------------------- keys
 
 def account_natural_keys(raw: DataFrame) -> DataFrame:
+    """(source_system, customer_id) of account deliveries with the id trimmed and ``.0`` removed."""
     return raw.select("source_system", normalize_id("customer_id").alias("customer_id"))
 
 
@@ -268,6 +270,7 @@ def location_roles(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- cleansing reports (one row per raw row)
 
 def nullify_placeholders(spark: SparkSession, root: str, tokens: tuple[str, ...] = PLACEHOLDERS) -> DataFrame:
+    """Raw accounts with placeholder texts of every string column turned into nulls (values kept untrimmed)."""
     raw = _accounts(spark, root)
     out = raw.select(*[nullify(f.name, tokens).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
                        for f in raw.schema.fields])
@@ -276,21 +279,25 @@ def nullify_placeholders(spark: SparkSession, root: str, tokens: tuple[str, ...]
 
 
 def parse_account_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw account's creation date text beside the date parsed from its first matching layout."""
     raw = _accounts(spark, root)
     return raw.select(*KEY, F.col("created_on").alias("created_on_text"), parse_date_multi("created_on").alias("created_on"))
 
 
 def clean_credit_limit(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw account's credit limit text beside its non-negative decimal value."""
     raw = _accounts(spark, root)
     return raw.select(*KEY, F.col("credit_limit").alias("credit_limit_text"), parse_amount("credit_limit").alias("credit_limit"))
 
 
 def normalize_phone_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw account's phone text beside its digits-only number (extension and short numbers dropped)."""
     raw = _accounts(spark, root)
     return raw.select(*KEY, F.col("phone").alias("phone_text"), normalize_phone("phone", "country").alias("phone"))
 
 
 def normalize_postal_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw account's postal text beside its five-digit code and 3-digit prefix."""
     raw = _accounts(spark, root)
     code = normalize_postal("postal_code")
     return raw.select(*KEY, F.col("postal_code").alias("postal_text"), code.alias("postal_code"),
@@ -313,6 +320,7 @@ def map_values(c: str | Column, mapping: dict[str, str | None], default: str | N
 
 
 def map_customer_type(spark: SparkSession, root: str) -> DataFrame:
+    """Each raw account's customer type recoded to a standard label, ``OTHER`` for unknown values."""
     raw = _accounts(spark, root)
     return raw.select(*KEY, F.col("customer_type").alias("customer_type_raw"),
                       map_values("customer_type", CUSTOMER_TYPES, "OTHER").alias("customer_type"))
@@ -345,11 +353,13 @@ def removed_duplicates(df: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def dq_remove_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """One row per normalized account key (the newest) with the number of rows the key had."""
     raw = _accounts(spark, root).select("source_system", normalize_id("customer_id").alias("customer_id"), "_modified")
     return remove_duplicates(raw, KEY).select(*KEY, "_modified", "dup_count")
 
 
 def dq_unique_key_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Total rows against distinct normalized keys per source system."""
     raw = _accounts(spark, root)
     g = raw.groupBy("source_system").agg(F.count(F.lit(1)).alias("total_rows"),
                                          F.count_distinct(normalize_id("customer_id")).alias("distinct_keys"))
@@ -372,6 +382,7 @@ def null_profile(df: DataFrame) -> DataFrame:
 
 
 def dq_null_profile_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Null and blank counts for every column of the raw accounts."""
     return null_profile(_accounts(spark, root))
 
 
@@ -385,12 +396,14 @@ def deleted_ratio(state: DataFrame, group_col: str, threshold: int = 50) -> Data
 
 
 def dq_deleted_ratio(spark: SparkSession, root: str, threshold: int = 50) -> DataFrame:
+    """Share of deleted accounts per source system in the bronze state, failing above 50 percent."""
     raw = _accounts(spark, root).select("source_system", normalize_id("customer_id").alias("customer_id"),
                                         "_modified", "_deleted")
     return deleted_ratio(newest_per_key(raw, KEY), "source_system", threshold)
 
 
 def dq_case_variants_customer_names(spark: SparkSession, root: str) -> DataFrame:
+    """Customer names stored in more than one letter case, with their spellings."""
     names = _accounts(spark, root).select(trim_ws("customer_name").alias("n")).filter(
         F.col("n").isNotNull() & (F.col("n") != ""))
     g = names.groupBy(F.lower("n").alias("name_lower")).agg(F.sort_array(F.collect_set("n")).alias("variants"))

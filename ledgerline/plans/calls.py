@@ -25,6 +25,7 @@ from ledgerline.functions.contact import normalize_phone
 
 
 def digits_only(c: str) -> F.Column:
+    """Digits-only phone number (extension and leading zeros dropped), null when too short."""
     return normalize_phone(c)
 
 

@@ -43,6 +43,7 @@ def revenue_by_traffic_source(spark: SparkSession, root: str, k: int = 3) -> Dat
 
 
 def daily_users(ev: DataFrame) -> DataFrame:
+    """Exact distinct users per UTC day of the event time."""
     return ev.select(utc_date_of_micros("event_timestamp").alias("day"), "user_id") \
         .groupBy("day").agg(F.count_distinct("user_id").alias("active_users"))
 
@@ -99,6 +100,7 @@ def carts(ev: DataFrame) -> DataFrame:
 
 
 def abandoned_cart_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Shop users with a non-empty cart and no completed purchase, with their normalized e-mail."""
     c = carts(_events(spark, root))
     c = c.filter((F.size("cart") > 0) & ~F.col("converted"))
     return _user_emails(spark, root).join(c, "user_id").select("user_id", "email", "cart")

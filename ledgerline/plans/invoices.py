@@ -47,8 +47,10 @@ def live_lines(lines: DataFrame, headers: DataFrame, header_cols: list[str],
 
 
 def month_of(c: str) -> Column:
+    """First day of the month of a date column."""
     return F.trunc(F.col(c), "month")
 
 
 def dec38(c: Column) -> Column:
+    """Cast to decimal(38,7), the type of summed amounts."""
     return c.cast("decimal(38,7)")

@@ -34,6 +34,7 @@ def high_water_mark(df: DataFrame, group_col: str, col: str = "_modified") -> Da
 
 
 def high_water_mark_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Load state: the newest invoice header load time per source system."""
     return high_water_mark(Tables(spark, root).invoice_headers, "source_system")
 
 
@@ -58,6 +59,7 @@ def incremental_read(df: DataFrame, mark, lookback_days: int = 0, col: str = "_m
 
 
 def incremental_read_invoices(spark: SparkSession, root: str, mark: dt.datetime = MARK, lookback_days: int = 2) -> DataFrame:
+    """Live invoice headers loaded at or after the mark minus a lookback."""
     h = Tables(spark, root).invoice_headers
     return incremental_read(h, mark, lookback_days).select("invoice_id", "source_system", "_modified", "total_amount")
 
@@ -65,6 +67,7 @@ def incremental_read_invoices(spark: SparkSession, root: str, mark: dt.datetime
 # ---------------------------------------------------------------- bronze invoice lines
 
 def clean_lines(lines: DataFrame) -> DataFrame:
+    """Invoice lines with string values trimmed and units of measure upper-cased."""
     out = lines.select(*[trim_ws(f.name).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
                          for f in lines.schema.fields])
     return out.withColumn("uom", F.upper("uom"))
@@ -76,6 +79,7 @@ def bronze_lines(lines: DataFrame) -> DataFrame:
 
 
 def invoice_line_bronze_load(spark: SparkSession, root: str) -> DataFrame:
+    """Bronze invoice lines: the newest cleaned version of every line."""
     return bronze_lines(Tables(spark, root).invoice_lines)
 
 
@@ -91,17 +95,20 @@ def load_lines_incremental(source: DataFrame, target: DataFrame | None, mark, lo
 # ---------------------------------------------------------------- checks
 
 def dq_duplicate_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every invoice line row whose (invoice_id, line_no) occurs more than once, with the count."""
     lines = Tables(spark, root).invoice_lines.select("invoice_id", "line_no", "_modified", "quantity")
     return with_key_count(lines, LINE_KEY).filter(F.col("dup_count") > 1)
 
 
 def dq_freshness(df: DataFrame, group_col: str, as_of: dt.datetime, max_days: int = 7, col: str = "_modified") -> DataFrame:
+    """Newest load time per group and whether it is more than ``max_days`` old at ``as_of``."""
     g = df.groupBy(group_col).agg(F.max(col).alias("newest"))
     age = F.datediff(F.lit(as_of.date()), utc_date("newest"))
     return g.select(group_col, "newest", age.cast("int").alias("age_days"), (age > max_days).alias("stale"))
 
 
 def dq_freshness_invoices(spark: SparkSession, root: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Freshness of the invoice header loads per source system."""
     return dq_freshness(Tables(spark, root).invoice_headers, "source_system", as_of)
 
 
@@ -116,4 +123,5 @@ def dq_row_count(df: DataFrame, group_col: str, tolerance: float = 0.05) -> Data
 
 
 def dq_row_count_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """Whether a source delivered more invoices than the live table holds, within five percent."""
     return dq_row_count(Tables(spark, root).invoice_headers, "source_system")

@@ -19,6 +19,7 @@ SSN_PATTERN = r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
 
 
 def unified_batch(spark: SparkSession, root: str) -> DataFrame:
+    """The unified, typed order backup lines of the ``order_batches`` table."""
     return unify_order_batches(Tables(spark, root).order_batches)
 
 
@@ -34,6 +35,7 @@ def write_unified_batch(batch: DataFrame, path: str, ingested_at) -> str:
 
 
 def line_items(batch: DataFrame) -> DataFrame:
+    """Order line items: one row per data line."""
     return batch.select("order_id", "product_id", "product_quantity", "product_sold_price")
 
 
@@ -72,10 +74,12 @@ def write_star_schema(batch: DataFrame, folder: str) -> dict[str, str]:
 
 
 def sales_rep_dimension(spark: SparkSession, root: str) -> DataFrame:
+    """One row per sales rep with a digits-only identity number and a format error flag."""
     return sales_reps(unified_batch(spark, root))
 
 
 def mask_sales_rep_data(spark: SparkSession, root: str) -> DataFrame:
+    """Unified order lines with the reps' identity number, address and zip replaced by ``***``."""
     b = unified_batch(spark, root)
     return b.select("ingest_file", "line_no", "order_id", mask("sales_rep_ssn").alias("sales_rep_ssn"),
                     mask("sales_rep_address").alias("sales_rep_address"), mask("sales_rep_zip").alias("sales_rep_zip"),

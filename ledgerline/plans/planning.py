@@ -52,6 +52,7 @@ def demand_history(lines: DataFrame, headers: DataFrame, rates: DataFrame, conve
 
 
 def demand_history_export(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly ordered quantity and USD amount per item and site for the planning feed."""
     t = Tables(spark, root)
     return demand_history(t.invoice_lines, t.invoice_headers, t.exchange_rates, t.uom_conversions)
 
@@ -61,6 +62,7 @@ ACCRUAL_RATES = {"COL": (0.030, 0.010), "KGD": (0.020, 0.015), "EBS": (0.025, 0.
 
 
 def accrual_rate_table(spark: SparkSession, rates: dict[str, tuple[float, float]] = ACCRUAL_RATES) -> DataFrame:
+    """Rebate and discount rates per source system as a small lookup table."""
     return spark.createDataFrame([(k, v[0], v[1]) for k, v in rates.items()],
                                  "source_system string, rebate_rate double, discount_rate double") \
         .select("source_system", F.col("rebate_rate").cast("decimal(9,6)").alias("rebate_rate"),
@@ -89,6 +91,7 @@ def gross_to_net(lines: DataFrame, headers: DataFrame, rates: DataFrame, cutoff_
 
 
 def gross_to_net_accruals(spark: SparkSession, root: str) -> DataFrame:
+    """Rebate and discount accruals on live sale lines at the default rates."""
     t = Tables(spark, root)
     return gross_to_net(t.invoice_lines, t.invoice_headers, accrual_rate_table(spark))
 

@@ -61,11 +61,13 @@ def classify_by_pattern(name_col, id_col, rules=CATEGORY_RULES, overrides=CATEGO
 
 
 def classify_products_by_pattern(spark: SparkSession, root: str) -> DataFrame:
+    """A category per product from ordered name patterns and exact-id overrides."""
     p = _products(spark, root)
     return p.select("product_id", classify_by_pattern("product_name", "product_id").alias("category"))
 
 
 def shorten_description(spark: SparkSession, root: str, width: int = 36) -> DataFrame:
+    """Product descriptions abbreviated word by word, then cut, to at most ``width`` characters."""
     p = _products(spark, root)
     return p.select("product_id", shorten("description", ABBREVIATIONS, width).alias("short_description"))
 
@@ -85,6 +87,7 @@ def product_dimension_rows(products: DataFrame, as_of: dt.date = AS_OF) -> DataF
 
 
 def product_dimension(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Conformed product dimension with discontinuation status and the unknown member."""
     return product_dimension_rows(_products(spark, root), as_of)
 
 

@@ -10,13 +10,16 @@ from importlib import resources
 
 
 def available() -> list[str]:
+    """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files("ledgerline.plans").joinpath("sql").iterdir()
                   if p.name.endswith(".sql"))
 
 
 def load(name: str) -> str:
+    """Reference SQL of one query."""
     return resources.files("ledgerline.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
 def all_sql() -> dict[str, str]:
+    """All reference SQL, by query name."""
     return {name: load(name) for name in available()}

@@ -61,6 +61,7 @@ def net_sales(lines: DataFrame, headers: DataFrame, products: DataFrame, rates:
 
 
 def net_sales_12_months(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Net sales per month, customer and product for the twelve full months before ``as_of``."""
     t = Tables(spark, root)
     return net_sales(t.invoice_lines, t.invoice_headers, t.products, t.exchange_rates, as_of)
 
@@ -213,6 +214,7 @@ def convert_units(lines: DataFrame, conversions: DataFrame, target_uom: str = "E
 
 
 def convert_units_invoice_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Newest invoice lines with their quantity converted to eaches."""
     t = Tables(spark, root)
     lines = newest_lines(t.invoice_lines, ["product_id", "uom", "quantity"])
     conv = convert_units(lines, t.uom_conversions)
@@ -268,6 +270,7 @@ def business_days_to_load(spark: SparkSession, root: str, late_after: int = 10)
 
 
 def roll_invoice_dates_to_weekday(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice dates with weekend days moved to the following Monday."""
     h = Tables(spark, root).invoice_headers
     return h.select("invoice_id", "date_invoiced", roll_to_weekday("date_invoiced").alias("business_date"))
 
@@ -279,6 +282,7 @@ def run_period(spark: SparkSession, root: str, cutover_day: int = 5, override: d
 
 
 def unpivot_invoice_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Invoice header amounts as (invoice, measure, value) rows."""
     h = Tables(spark, root).invoice_headers
     return h.unpivot("invoice_id", ["total_amount", "settlement_discount", "exchange_spot_rate"], "measure", "value") \
         .select("invoice_id", "measure", F.col("value").cast("decimal(22,7)").alias("value"))
@@ -291,6 +295,7 @@ def retention_purge(df: DataFrame, date_col: str, months: int, as_of: dt.date) -
 
 
 def retention_purge_invoices(spark: SparkSession, root: str, months: int = 13, as_of: dt.date = AS_OF) -> DataFrame:
+    """Invoice headers inside the 13-month retention window before ``as_of``."""
     h = Tables(spark, root).invoice_headers.select("invoice_id", "date_invoiced", "_deleted")
     return retention_purge(h, "date_invoiced", months, as_of)
 
@@ -302,6 +307,7 @@ def hash_sample(df: DataFrame, col: str, prefix: str = "0") -> DataFrame:
 
 
 def sample_invoices(spark: SparkSession, root: str) -> DataFrame:
+    """About one sixteenth of the invoices, chosen by a hash of the invoice id."""
     h = Tables(spark, root).invoice_headers.select("invoice_id", "source_system", "total_amount")
     return hash_sample(h, "invoice_id")
 

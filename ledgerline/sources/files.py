@@ -14,6 +14,7 @@ from ledgerline.functions.text import trim_ws
 
 
 def scan_parquet(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Parquet files, optionally read under a given schema."""
     reader = spark.read.schema(schema) if schema is not None else spark.read
     return reader.parquet(path)
 
@@ -48,10 +49,12 @@ def slice_fixed_width(lines: DataFrame, layout: list[tuple[str, int, int]], col:
 
 
 def scan_fixed_width(spark: SparkSession, path: str, layout: list[tuple[str, int, int]]) -> DataFrame:
+    """Fixed-width text files cut by a (name, start, length) layout."""
     return slice_fixed_width(scan_text(spark, path), layout)
 
 
 def scan_xml(spark: SparkSession, path: str, row_tag: str, schema=None) -> DataFrame:
+    """XML records under ``row_tag`` as rows."""
     r = spark.read.format("xml").option("rowTag", row_tag)
     return (r.schema(schema) if schema is not None else r).load(path)
 
@@ -123,6 +126,7 @@ def flatten_attributes(df: DataFrame) -> DataFrame:
 
 def sink_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "overwrite",
                  partition_by: list[str] | None = None) -> str:
+    """Write Parquet with a codec, mode and partition columns."""
     w = df.write.mode(mode).option("compression", codec)
     if partition_by:
         w = w.partitionBy(*partition_by)
@@ -132,6 +136,7 @@ def sink_parquet(df: DataFrame, path: str, codec: str = "snappy", mode: str = "o
 
 def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, codec: str | None = None,
              mode: str = "overwrite") -> str:
+    """Write delimited text, optionally compressed."""
     w = df.write.mode(mode).option("sep", sep).option("header", header)
     if codec:
         w = w.option("compression", codec)
@@ -140,6 +145,7 @@ def sink_csv(df: DataFrame, path: str, sep: str = ",", header: bool = True, code
 
 
 def sink_json(df: DataFrame, path: str, codec: str | None = None, mode: str = "overwrite") -> str:
+    """Write JSON lines, optionally compressed."""
     w = df.write.mode(mode)
     if codec:
         w = w.option("compression", codec)
@@ -148,6 +154,7 @@ def sink_json(df: DataFrame, path: str, codec: str | None = None, mode: str = "o
 
 
 def sink_table(df: DataFrame, name: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> str:
+    """Create or replace a catalog table, optionally partitioned."""
     w = df.write.mode(mode).format("parquet")
     if partition_by:
         w = w.partitionBy(*partition_by)

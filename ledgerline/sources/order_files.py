@@ -32,6 +32,7 @@ _CSV_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
 
 def file_format(batch_file: str | Column) -> Column:
+    """Layout of an order backup file from its suffix: fixed, tab or comma."""
     f = F.col(batch_file) if isinstance(batch_file, str) else batch_file
     return (F.when(f.endswith(".txt"), F.lit("fixed")).when(f.endswith(".tsv"), F.lit("tab"))
             .when(f.endswith(".csv"), F.lit("comma")))

@@ -25,6 +25,7 @@ EVENT_SCHEMA = (
 
 
 def with_event_time(events: DataFrame) -> DataFrame:
+    """Add ``event_time``, the timestamp of the epoch-microsecond event time."""
     return events.withColumn("event_time", F.timestamp_micros("event_timestamp"))
 
 
@@ -71,6 +72,7 @@ def events_with_user(events: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def purchases(events: DataFrame) -> DataFrame:
+    """Purchase events (with revenue) projected for the purchase files."""
     e = with_event_time(events).filter(F.col("ecommerce.purchase_revenue_in_usd").isNotNull())
     return e.select("user_id", "device", "traffic_source", "event_time",
                     F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"))

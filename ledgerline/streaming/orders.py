@@ -31,6 +31,7 @@ def parse_orders(events: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
+    """Records that are not valid JSON, with their arrival time."""
     return parsed.filter(~F.col("_valid")).select("received_at", "value")
 
 
@@ -51,6 +52,7 @@ def valid_orders(parsed: DataFrame, dedup_horizon: str | None = None) -> DataFra
 
 
 def order_rows(orders: DataFrame) -> DataFrame:
+    """One row per kept order with its submission date for partitioning."""
     return orders.select("order_id", "received_at", "customer_id", "sales_rep_id", "shipping_address", "submitted_at",
                          F.to_date("submitted_at").alias("submitted_date"))
 
