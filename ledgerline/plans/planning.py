@@ -177,3 +177,18 @@ def order_intake(spark: SparkSession, root: str, from_fiscal_year: int = 2025) -
                        F.year(F.add_months("date_invoiced", 6)).alias("fiscal_year"), "product_id", "uom", "quantity",
                        (F.col("quantity") * F.col("factor")).cast("decimal(38,7)").alias("quantity_ea"),
                        "currency", "line_amount", (F.col("line_amount") * F.col("rate")).cast("double").alias("amount_usd"))
+
+
+def supply_lanes(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct source-to-destination lanes in use: the warehouse that shipped each live
+    sale line to its ship-to state, with lines, quantity in the line units and the first and
+    last invoice dates on the lane. A lane list for planning, from what actually shipped."""
+    t = Tables(spark, root)
+    kept = live_lines(t.invoice_lines, t.invoice_headers, ["ship_to_state", "date_invoiced"],
+                      line_cols=["line_type", "quantity", "warehouse"], line_filter=F.col("line_type") == "SALE")
+    lanes = kept.select(trim_ws("warehouse").alias("source_site"),
+                        F.coalesce(F.upper(trim_ws("ship_to_state")), F.lit("UNKNOWN")).alias("destination_state"),
+                        "quantity", "date_invoiced")
+    return lanes.groupBy("source_site", "destination_state").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("quantity", F.lit(0))).cast("decimal(38,7)").alias("quantity"),
+        F.min("date_invoiced").alias("first_shipped"), F.max("date_invoiced").alias("last_shipped"))
