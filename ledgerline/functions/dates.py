@@ -31,6 +31,21 @@ def utc_date(ts: str | Column) -> Column:
     return utc_date_of_micros(F.unix_micros(col_of(ts)))
 
 
+def utc_instant(value) -> Column:
+    """Timestamp literal of an instant; a naive ``datetime`` (or text) is read as UTC.
+
+    PySpark converts naive datetimes with the Python process's local time zone, so load
+    marks and run times are made time-zone aware first.
+    """
+    if isinstance(value, str):
+        value = dt.datetime.fromisoformat(value)
+    if isinstance(value, dt.date) and not isinstance(value, dt.datetime):
+        value = dt.datetime.combine(value, dt.time())
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value).cast("timestamp")
+
+
 def micros_to_timestamp(micros: str | Column) -> Column:
     """Timestamp of an epoch-microsecond value."""
     return F.timestamp_micros(col_of(micros))

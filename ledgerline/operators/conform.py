@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NullType, StringType
 
-from ledgerline.functions.dates import EARLIEST, partition_month
+from ledgerline.functions.dates import EARLIEST, partition_month, utc_instant
 from ledgerline.functions.text import clean_text, trim_ws
 
 
@@ -137,7 +137,7 @@ def split_hierarchy(df: DataFrame, col: str, names: list[str], sep: str = ">") -
 def audit_columns(df: DataFrame, source: str, as_of: dt.datetime, deleted: bool = False,
                   subset: str | None = None) -> DataFrame:
     """Add load-audit columns: source, optional subset, deleted flag, load time and date."""
-    cols = {"_SOURCE": F.lit(source), "_DELETED": F.lit(deleted), "_MODIFIED": F.lit(as_of).cast("timestamp"),
+    cols = {"_SOURCE": F.lit(source), "_DELETED": F.lit(deleted), "_MODIFIED": utc_instant(as_of),
             "_DATE": F.lit(as_of.date())}
     if subset is not None:
         cols["_SUBSET"] = F.lit(subset)
@@ -165,7 +165,7 @@ def unknown_member(df: DataFrame, key_col: str = "_ID", source_col: str | None =
         elif t == "date":
             v = F.lit(EARLIEST)
         elif t in ("timestamp", "timestamp_ntz"):
-            v = F.lit(dt.datetime.combine(EARLIEST, dt.time()))
+            v = utc_instant(EARLIEST)
         elif t == "boolean":
             v = F.lit(False)
         else:

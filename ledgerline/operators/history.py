@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import OPEN_END, utc_date
+from ledgerline.functions.dates import OPEN_END, utc_date, utc_instant
 from ledgerline.operators.versions import newest_per_key
 
 
@@ -30,7 +30,7 @@ def effective_dating(versions: DataFrame, keys: list[str], from_col: str, order_
 def state_as_of(history: DataFrame, keys: list[str], as_of, order_col: str = "_modified",
                 inclusive: bool = True, live_only: bool = True, deleted_col: str = "_deleted") -> DataFrame:
     """The table as it stood at ``as_of``, rebuilt from its delivery history."""
-    ts = F.lit(as_of).cast("timestamp")
+    ts = utc_instant(as_of)
     rows = history.filter(F.col(order_col) <= ts if inclusive else F.col(order_col) < ts)
     state = newest_per_key(rows, keys, order_col)
     return state.filter(~F.col(deleted_col)) if live_only else state

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from ledgerline.functions.contact import normalize_phone, normalize_postal, parse_amount
-from ledgerline.functions.dates import EARLIEST, parse_date_multi, utc_date
+from ledgerline.functions.dates import EARLIEST, parse_date_multi, utc_date, utc_instant
 from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import PLACEHOLDERS, clean_text, nullify, trim_ws
 from ledgerline.operators import history, keymap
@@ -163,7 +163,7 @@ def repair_late_keys(spark: SparkSession, root: str, known_at: dt.datetime = dt.
     """Invoice keys as resolvable at ``known_at``, then repaired with every account
     delivered since."""
     t = Tables(spark, root)
-    early = t.accounts_raw.filter(F.col("_modified") < F.lit(known_at).cast("timestamp"))
+    early = t.accounts_raw.filter(F.col("_modified") < utc_instant(known_at))
     fact = attach_account_key(t.invoice_headers.select("invoice_id", "source_system", "customer_id"), early)
     return repair_keys(fact, t.accounts_raw).select("invoice_id", "customer_key", "repaired")
 

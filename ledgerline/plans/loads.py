@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from ledgerline.functions.dates import EARLIEST, utc_date
+from ledgerline.functions.dates import EARLIEST, utc_date, utc_instant
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.merge import merge_newest
 from ledgerline.operators.versions import newest_per_key, with_key_count
@@ -28,7 +28,7 @@ def high_water_mark(df: DataFrame, group_col: str, col: str = "_modified") -> Da
     spark = df.sparkSession
     marks = df.groupBy(group_col).agg(F.max(col).alias("mark"))
     fallback = spark.range(1).select(F.lit(None).cast(df.schema[group_col].dataType).alias(group_col),
-                                     F.lit(dt.datetime.combine(EARLIEST, dt.time())).cast("timestamp").alias("mark"))
+                                     utc_instant(EARLIEST).alias("mark"))
     none = fallback.join(marks.select(F.lit(1).alias("_any")).limit(1), how="left_anti")
     return marks.unionByName(none)
 
@@ -51,7 +51,7 @@ def incremental_read(df: DataFrame, mark, lookback_days: int = 0, col: str = "_m
     When the table also carries a load-date partition column (``date_col``), the derived
     date predicate lets Spark prune whole partitions before reading files.
     """
-    start = F.lit(mark).cast("timestamp") - F.expr(f"INTERVAL {int(lookback_days)} DAYS")
+    start = utc_instant(mark) - F.expr(f"INTERVAL {int(lookback_days)} DAYS")
     out = df.filter(F.col(col) >= start)
     if date_col:
         out = out.filter(F.col(date_col) >= F.to_date(start))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_instant
 from ledgerline.functions.text import mask
 from ledgerline.sources.order_files import (ORDER_TYPES, file_stamp, type_order_lines, unify_order_batches,
                                             unify_order_lines)
@@ -30,7 +31,7 @@ def order_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def write_unified_batch(batch: DataFrame, path: str, ingested_at) -> str:
     """Write the unified batch with its ingest file and ingest time."""
-    batch.withColumn("ingested_at", F.lit(ingested_at).cast("timestamp")).write.mode("overwrite").parquet(path)
+    batch.withColumn("ingested_at", utc_instant(ingested_at)).write.mode("overwrite").parquet(path)
     return path
 
 

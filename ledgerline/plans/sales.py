@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import business_days, roll_to_weekday, run_period as run_period_expr, utc_date
+from ledgerline.functions.dates import business_days, roll_to_weekday, run_period as run_period_expr, utc_date, utc_instant
 from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.rates import attach_usd_rate
@@ -326,7 +326,7 @@ def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
 def changed_invoices(spark: SparkSession, root: str, mark: dt.datetime = dt.datetime(2025, 3, 1)) -> DataFrame:
     """Invoices whose header or any line was loaded at or after ``mark``."""
     t = Tables(spark, root)
-    m = F.lit(mark).cast("timestamp")
+    m = utc_instant(mark)
     h = t.invoice_headers.select("invoice_id", (F.col("_modified") >= m).alias("header_changed"))
     changed_lines = (t.invoice_lines.filter(F.col("_modified") >= m).select("invoice_id").distinct()
                      .withColumn("lines_changed", F.lit(True)))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_instant
 from ledgerline.functions.text import trim_ws
 
 
@@ -62,7 +63,7 @@ def scan_xml(spark: SparkSession, path: str, row_tag: str, schema=None) -> DataF
 def with_lineage(df: DataFrame, ingested_at) -> DataFrame:
     """Add the source file name (from the scan's metadata column) and the ingest time."""
     return df.withColumn("ingest_file", F.col("_metadata.file_name")) \
-        .withColumn("ingested_at", F.lit(ingested_at).cast("timestamp"))
+        .withColumn("ingested_at", utc_instant(ingested_at))
 
 
 def promote_header(df: DataFrame, marker_col: str, marker: str) -> DataFrame:

@@ -111,8 +111,15 @@ def _close(a, b, rel=1e-6, abs_tol=1e-4):
     return a == b
 
 
+def _spark_value(v):
+    """PySpark returns timestamps as naive datetimes in the Python process's local zone."""
+    if isinstance(v, dt.datetime) and v.tzinfo is None:
+        return v.astimezone(dt.timezone.utc)
+    return v
+
+
 def rows_of_spark(df, columns):
-    return [tuple(_norm(r[c]) for c in columns) for r in df.select(*columns).collect()]
+    return [tuple(_norm(_spark_value(r[c])) for c in columns) for r in df.select(*columns).collect()]
 
 
 def rows_of_duck(con, sql, columns):
