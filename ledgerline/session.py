@@ -24,14 +24,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "ledgerline",
+def build_session(master: str | None = None, app_name: str = "ledgerline",
                   shuffle_partitions: int | None = None,
                   checkpoint_dir: str | None = None,
                   extra_conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings above.
 
-    On a cluster, leave ``master`` to the launcher and size ``shuffle_partitions`` so a
-    shuffle partition holds roughly 128-256 MB; AQE coalesces smaller ones.
+    ``master`` is left to the launcher unless given (``local[8]`` for a single machine).
+    On a cluster, size ``shuffle_partitions`` so a shuffle partition holds roughly
+    128-256 MB (AQE coalesces smaller ones) and point ``checkpoint_dir`` at a shared folder.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
