@@ -34,7 +34,7 @@ def saved(frame: DataFrame, name: str) -> DataFrame:
     if not has_shared_dir(spark):
         return frame.cache()
     path = scratch_path(spark, name)
-    frame.write.parquet(path)
+    frame.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
