@@ -130,3 +130,15 @@ def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(f"not ({HELD_OUT})")
     return (quality_scores(documents, fit_quality(documents, labels))
             .selectExpr("doc_id", f"{HELD_OUT} as held_out", "score", "cast(score >= 0.3 as int) as predicted"))
+
+
+def good_documents(documents: DataFrame, model: QualityModel, least: float = 0.3) -> DataFrame:
+    """``documents`` whose text scores ``least`` or more, all columns unchanged; one without characters is judged by the base rate."""
+    def start():
+        score = model.scorer()
+
+        def handle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            yield batch.filter(pa.array([score(text.as_py()) >= least for text in batch.column("text")], pa.bool_()))
+        return handle
+
+    return documents.mapInArrow(per_batch(start), documents.schema)
