@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import has_shared_dir, scratch_path
 
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240131)).integers(1, 1 << 63, 256, dtype=np.uint64)
