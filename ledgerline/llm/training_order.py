@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from ledgerline.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
+RUN_SEQUENCES = 1024
 ROUNDS = 4
 
 
@@ -68,43 +70,44 @@ _encoders: dict[bytes, Encoder] = {}
 def packed_sequences(documents: DataFrame, model: bytes, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Texts as token ids, packed end to end into sequences of ``length`` ids.
 
-    Columns: task and number name a sequence, first_doc is the document of its first id, n_tokens the ids
-    before padding, tokens the little-endian ids. Each text ends with the end-of-text id. The texts of a
-    task form one stream, and only its last sequence is padded, with that id. A null text counts as empty.
+    A row holds a run of sequences: task and number name the first one, first_docs has the document of each
+    one's first id, n_tokens its ids before padding, tokens all their little-endian ids, compressed. Each text
+    ends with the end-of-text id. The texts of a task form one stream, and only its last sequence is padded,
+    with that id. A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(model) or _encoders.setdefault(model, Encoder(model))
-        task, number, rest, owner = TaskContext.get().partitionId(), 0, b"", None
-        stride = length * encoder.kind.itemsize
-
-        def rows(stream: bytes, begins: np.ndarray, ids: list) -> pa.RecordBatch:
-            full = -(-len(stream) // stride)
-            starts = np.arange(full) * stride
-            tokens = [stream[i:i + stride] for i in starts.tolist()]
-            sizes = np.array([len(own) // encoder.kind.itemsize for own in tokens], np.int64)
-            tokens = [own + encoder.end * (length - size) for own, size in zip(tokens, sizes.tolist())]
+        compress = zstandard.ZstdCompressor().compress
+        task, number, stride = TaskContext.get().partitionId(), 0, length * encoder.kind.itemsize
+        parts, ids, held = [], [], 0
+
+        def row(stream: bytes) -> pa.RecordBatch:
+            count = -(-len(stream) // stride)
+            starts = np.arange(count) * stride
+            begins = np.concatenate(([0], np.cumsum([len(own) for own in parts])[:-1]))
             owners = [ids[i] for i in np.searchsorted(begins, starts, "right") - 1]
-            return pa.record_batch({"task": np.full(full, task, np.int64), "number": number + np.arange(full),
-                                    "first_doc": pa.array(owners, pa.int64()), "n_tokens": sizes,
-                                    "tokens": pa.array(tokens, pa.binary())})
+            sizes = np.minimum(len(stream) - starts, stride) // encoder.kind.itemsize
+            padding = encoder.end * (count * length - len(stream) // encoder.kind.itemsize)
+            return pa.record_batch({"task": [task], "number": [number], "first_docs": pa.array([owners], pa.list_(pa.int64())),
+                                    "n_tokens": pa.array([sizes.tolist()], pa.list_(pa.int64())),
+                                    "tokens": pa.array([compress(stream + padding)], pa.binary())})
 
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                parts = [rest, *(encoder(text.as_py() or "") for text in part.column("text"))]
-                begins = np.concatenate(([0], np.cumsum([len(own) for own in parts])[:-1]))
-                ids = [owner, *part.column("doc_id").to_pylist()]
-                stream = b"".join(parts)
-                cut = len(stream) - len(stream) % stride
-                if cut:
-                    yield rows(stream[:cut], begins, ids)
-                number += cut // stride
-                rest, owner = stream[cut:], ids[int(np.searchsorted(begins, cut, "right")) - 1]
-        if rest:
-            yield rows(rest, np.zeros(1, np.int64), [owner])
+            for text, doc in zip(batch.column("text"), batch.column("doc_id").to_pylist()):
+                parts.append(encoder(text.as_py() or ""))
+                ids.append(doc)
+                held += len(parts[-1])
+                if held >= RUN_SEQUENCES * stride:
+                    stream = b"".join(parts)
+                    cut = held - held % stride
+                    yield row(stream[:cut])
+                    number += cut // stride
+                    parts, ids, held = [stream[cut:]], [doc], held - cut
+        if held:
+            yield row(b"".join(parts))
 
     return (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-            .mapInArrow(run, "task long, number long, first_doc long, n_tokens long, tokens binary"))
+            .mapInArrow(run, "task long, number long, first_docs array<long>, n_tokens array<long>, tokens binary"))
 
 
 def write_training_order(documents: DataFrame, model_path: str, path: str, key: int = 2024, length: int = SEQUENCE_TOKENS,
@@ -112,35 +115,51 @@ def write_training_order(documents: DataFrame, model_path: str, path: str, key:
     """Write all texts as shards of token sequences under ``path``; returns an index with a row for each sequence.
 
     The index has slot, shard, byte_offset, first_doc and n_tokens. Shard k is the folder ``shard=k`` with one
-    file: the sequences of the slots from ``k * shard_sequences`` on, each a fixed number of bytes (its ids and
-    one line feed). A reader continues at any slot by seeking to its offset. The files are written by Spark's
+    file: the sequences of the slots from ``k * shard_sequences`` on, each a fixed number of bytes, and a line
+    feed at the end. A reader continues at any slot by seeking to its offset. The files are written by Spark's
     own writer, so they are complete or absent on any file system. An empty table writes no shard.
     """
-    spark = documents.sparkSession
     with open(model_path, "rb") as file:
         model = file.read()
-    stride = length * Encoder(model).kind.itemsize + 1
-    sequences = saved(packed_sequences(documents, model, length), "sequences")
-    counts = sequences.groupBy("task").count().orderBy("task").toPandas()
-    firsts = (counts["count"].cumsum() - counts["count"]).to_numpy()
+    stride = length * Encoder(model).kind.itemsize
+    runs = saved(packed_sequences(documents, model, length), "sequences")
+    counts = runs.groupBy("task").agg(F.sum(F.size("n_tokens")).alias("count")).orderBy("task").toPandas()
+    firsts = (counts["count"].cumsum() - counts["count"]).to_numpy(np.int64)
     tasks, size = counts["task"].to_numpy(), int(counts["count"].sum())
 
-    def place(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        numbers = firsts[np.searchsorted(tasks, batch.column("task").to_numpy())] + batch.column("number").to_numpy()
-        yield pa.record_batch([pa.array(permuted(numbers, size, key)), *batch.columns[2:]],
-                              ["slot", *batch.schema.names[2:]])
-
-    def placed(columns: str) -> DataFrame:
-        return (sequences.selectExpr("task", "number", *columns.split())
-                .mapInArrow(per_batch(lambda: place), "slot long, " + ", ".join(f"{c} {kinds[c]}" for c in columns.split()))
-                .withColumn("shard", F.expr(f"slot div {shard_sequences}")))
-
-    kinds = dict(sequences.dtypes)
-    (placed("tokens").repartition(max(1, -(-size // shard_sequences)), "shard").sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("tokens").cast("string").alias("value"))
+    def slots(row: dict) -> np.ndarray:
+        first = firsts[np.searchsorted(tasks, row["task"])] + row["number"]
+        return permuted(first + np.arange(len(row["n_tokens"])), size, key)
+
+    def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        compress, expand = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
+        for i in range(batch.num_rows):
+            row = batch.slice(i, 1).to_pylist()[0]
+            sequences, places = np.frombuffer(expand(row["tokens"]), np.uint8).reshape(-1, stride), slots(row)
+            shards = places // shard_sequences
+            chosen = [np.flatnonzero(shards == shard) for shard in np.unique(shards)]
+            yield pa.record_batch({"shard": np.unique(shards), "slots": pa.array([places[own] for own in chosen], pa.list_(pa.int64())),
+                                   "tokens": pa.array([compress(sequences[own].tobytes()) for own in chosen], pa.binary())})
+
+    def assemble(table: pa.Table) -> pa.Table:
+        expand = zstandard.ZstdDecompressor().decompress
+        sequences = np.frombuffer(b"".join(expand(own.as_py()) for own in table.column("tokens")), np.uint8).reshape(-1, stride)
+        order = np.argsort(table.column("slots").combine_chunks().flatten().to_numpy())
+        return pa.table({"shard": table.column("shard")[:1], "value": pa.array([sequences[order].tobytes()], pa.binary())})
+
+    def index(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        for row in batch.to_pylist():
+            yield pa.record_batch({"slot": slots(row), "first_doc": pa.array(row["first_docs"], pa.int64()),
+                                   "n_tokens": pa.array(row["n_tokens"], pa.int64())})
+
+    (runs.select("task", "number", "n_tokens", "tokens")
+     .mapInArrow(per_batch(lambda: deal), "shard long, slots array<long>, tokens binary")
+     .groupBy("shard").applyInArrow(assemble, "shard long, value binary").withColumn("value", F.col("value").cast("string"))
      .write.partitionBy("shard").option("compression", "none").text(path))
-    return placed("first_doc n_tokens").select(
-        "slot", "shard", (F.col("slot") % shard_sequences * stride).alias("byte_offset"), "first_doc", "n_tokens")
+    return (runs.select("task", "number", "first_docs", "n_tokens")
+            .mapInArrow(per_batch(lambda: index), "slot long, first_doc long, n_tokens long")
+            .selectExpr("slot", f"slot div {shard_sequences} as shard", f"slot % {shard_sequences} * {stride} as byte_offset",
+                        "first_doc", "n_tokens"))
 
 
 def document_training_order(spark: SparkSession, sf_dir: str, model_path: str | None = None) -> DataFrame:
