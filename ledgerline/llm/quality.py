@@ -63,7 +63,7 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 8000, seed: int = 7) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 7) -> QualityModel:
     """Learn from labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad).
 
     At most ``sample`` rows of each label are used, those with the smallest seeded hash of their

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -14,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import mixed, per_batch, saved
-from ledgerline.llm.token_counts import MEMO_WORDS, MODEL, SPACE, WORDS
+from ledgerline.llm.token_counts import MODEL, SPACE, WORDS
 from ledgerline.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
-SHARD_SEQUENCES = 4096
+SHARD_SEQUENCES = 16384
+MEMO_WORDS = 1_000_000
+COMPRESSION_LEVEL = 6
 RUN_SEQUENCES = 1024
 ROUNDS = 4
 
@@ -49,6 +52,7 @@ class Encoder:
     def __init__(self, model: bytes) -> None:
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.kind = np.dtype("<u2" if self.model.get_piece_size() <= 1 << 16 else "<u4")
+        self.code = self.kind.char
         self.end = np.array([self.model.eos_id()], self.kind).tobytes()
         self.words = {SPACE: np.array([self.model.piece_to_id(SPACE)], self.kind).tobytes()}
 
@@ -57,7 +61,7 @@ class Encoder:
         words = WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
         new = [word for word in set(words) if word not in self.words]
         for word, ids in zip(new, self.model.encode([word[1:].replace(SPACE, " ") for word in new], num_threads=1)):
-            self.words[word] = np.array(ids, self.kind).tobytes()
+            self.words[word] = array(self.code, ids).tobytes()
         encoded = b"".join(map(self.words.__getitem__, words)) + self.end
         if len(self.words) > MEMO_WORDS:
             self.words = {SPACE: self.words[SPACE]}
@@ -77,7 +81,7 @@ def packed_sequences(documents: DataFrame, model: bytes, length: int = SEQUENCE_
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoders.get(model) or _encoders.setdefault(model, Encoder(model))
-        compress = zstandard.ZstdCompressor().compress
+        compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
         task, number, stride = TaskContext.get().partitionId(), 0, length * encoder.kind.itemsize
         parts, ids, held = [], [], 0
 
@@ -132,7 +136,7 @@ def write_training_order(documents: DataFrame, model_path: str, path: str, key:
         return permuted(first + np.arange(len(row["n_tokens"])), size, key)
 
     def deal(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        compress, expand = zstandard.ZstdCompressor().compress, zstandard.ZstdDecompressor().decompress
+        compress, expand = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress, zstandard.ZstdDecompressor().decompress
         for i in range(batch.num_rows):
             row = batch.slice(i, 1).to_pylist()[0]
             sequences, places = np.frombuffer(expand(row["tokens"]), np.uint8).reshape(-1, stride), slots(row)
