@@ -93,8 +93,9 @@ def best_path(scores: np.ndarray, penalty: float) -> np.ndarray:
 def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.ndarray:
     """The best path of every text; ``first`` has the number of each text's first word, and the end.
 
-    Most texts have one language throughout: no run of words then gains more than the penalty from
-    another language. Running sums find these at once, and only the others take the search word by word.
+    Most texts have one language throughout: no run of words then gains as much as half the penalty
+    from another language (n runs take at least n - 1 switches). Running sums find these at once, and
+    only the others take the search word by word.
     """
     labels = np.zeros(len(scores), np.int64)
     filled = np.flatnonzero(first[1:] > first[:-1])
@@ -109,7 +110,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, penalty: float) -> np.nda
         more = scores[:, k] - own
         sums = np.cumsum(more)
         gains = np.maximum(gains, np.maximum.reduceat(sums - far - np.minimum.accumulate(sums - more - far), starts))
-    for i in np.flatnonzero(gains >= penalty - 1e-3).tolist():
+    for i in np.flatnonzero(gains >= penalty / 2 - 1e-3).tolist():
         low, high = first[filled[i]], first[filled[i] + 1]
         labels[low:high] = best_path(scores[low:high], penalty)
     return labels
