@@ -18,8 +18,7 @@ from ledgerline.session import cut_lineage
 RESOLVED, PENDING, DEAD = "R", "P", "D"
 
 
-def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str], terminal: Column,
-                   max_rounds: int = 64) -> DataFrame:
+def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str], terminal: Column) -> DataFrame:
     """End of each node's chain.
 
     ``nodes`` has one row per node (``node_cols``); ``next_cols`` name the node it points
@@ -44,7 +43,8 @@ def resolve_chains(nodes: DataFrame, node_cols: list[str], next_cols: list[str],
     state = cut_lineage(state)
 
     pending = state.filter(F.col("_status") == PENDING).count()
-    rounds = 0
+    # Each round doubles the reach; what is still pending once it spans all nodes is a cycle.
+    rounds, max_rounds = 0, state.count().bit_length() + 1
     while pending and rounds < max_rounds:
         rounds += 1
         target = state.select(*[F.col(c).alias(f"_t_{c}") for c in node_cols],

@@ -12,6 +12,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.session import cut_lineage
+
 
 def join_validity_interval(facts: DataFrame, dim: DataFrame, keys: list[str], date_col: str,
                            from_col: str = "valid_from", to_col: str = "valid_to", how: str = "left") -> DataFrame:
@@ -73,11 +75,15 @@ def join_contains(left: DataFrame, right: DataFrame, left_col: str, right_col: s
 
 
 def not_in(df: DataFrame, other: DataFrame, col: str, other_col: str | None = None) -> DataFrame:
-    """SQL ``NOT IN`` semantics: one null on the other side removes every row."""
-    spark = df.sparkSession
-    other_col = other_col or col
-    return spark.sql(f"SELECT * FROM {{df}} WHERE `{col}` NOT IN (SELECT DISTINCT `{other_col}` FROM {{other}})",
-                     df=df, other=other)
+    """SQL ``NOT IN`` semantics: one null on the other side removes every row.
+
+    An anti join, which shuffles a large other side instead of broadcasting it, and a look for nulls.
+    """
+    keys = other.select(F.col(other_col or col).alias(col))
+    if not keys.filter(F.col(col).isNull()).isEmpty():
+        return df.limit(0)
+    kept = df.join(keys.distinct(), col, "left_anti").select(*df.columns)
+    return kept if keys.isEmpty() else kept.filter(F.col(col).isNotNull())
 
 
 def neighbour_fill(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
@@ -95,21 +101,46 @@ def dense_rank_slots(df: DataFrame, keys: list[str], order_col: str, value_col:
                                   for i in range(1, n + 1)])
 
 
+def _in_ranges(df: DataFrame, order: list[Column | str]) -> DataFrame:
+    """``df`` range-partitioned and sorted by ``order``, with the range (_pid) and place in it (_local) of each row.
+
+    The ranges are stored once: evaluated anew, they could be cut elsewhere.
+    """
+    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    return cut_lineage(ordered.withColumn("_pid", F.spark_partition_id()).withColumn(
+        "_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33)))
+
+
 def row_sequence(df: DataFrame, order: list[Column | str], name: str = "row_no") -> DataFrame:
     """Number all rows 1..n in a total order without a single-partition window.
 
     Rows are range-partitioned on the order, numbered within each partition, and shifted
     by the row counts of earlier partitions (a small per-partition count table).
     """
-    ordered = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_pid", F.spark_partition_id())
+    ordered = _in_ranges(df, order)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
-    local = ordered.withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_pid").cast("long"), 33))
-    return local.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_local") + 1) \
+    return ordered.join(F.broadcast(offsets), "_pid").withColumn(name, F.col("_off") + F.col("_local") + 1) \
         .drop("_pid", "_off", "_local")
 
 
+def running_total(df: DataFrame, order: list[Column | str], by: str, value: str, name: str) -> DataFrame:
+    """Sum of ``value`` over the rows with the same ``by`` up to and including each row, in a total order.
+
+    Each range sums its own rows and adds the sums of earlier ranges, so a frequent ``by`` is
+    spread over all tasks. ``by`` must not be null.
+    """
+    ordered = _in_ranges(df, order)
+    sums = ordered.groupBy("_pid", by).agg(F.sum(value).alias("_sum"))
+    before = Window.partitionBy(by).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", by, F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_off"))
+    own = F.sum(value).over(Window.partitionBy("_pid", by).orderBy("_local")
+                            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return ordered.withColumn("_own", own).join(offsets, ["_pid", by]) \
+        .withColumn(name, F.coalesce("_own", F.lit(0)) + F.col("_off")).drop("_pid", "_local", "_own", "_off")
+
+
 def sort_priority(df: DataFrame, col: str, priority: list[str], then: list[str] | None = None) -> DataFrame:
     """Custom category order (listed values first, in list order), then other columns."""
     pos = F.array_position(F.array(*[F.lit(p) for p in priority]), F.col(col))

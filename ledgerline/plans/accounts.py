@@ -202,7 +202,7 @@ def write_snapshot_archive(snapshots: DataFrame, path: str) -> str:
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        snapshots.repartition("_archive").write.mode("overwrite").partitionBy("_archive").parquet(path)
+        snapshots.hint("rebalance", F.col("_archive")).write.mode("overwrite").partitionBy("_archive").parquet(path)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
     return path

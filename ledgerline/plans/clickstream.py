@@ -140,3 +140,20 @@ def user_emails_clean(spark: SparkSession, root: str) -> DataFrame:
     g = u.groupBy("email").agg(F.min(F.struct("user_first_touch_timestamp", "user_id")).alias("_u"))
     return g.select("email", F.col("_u.user_id").alias("user_id"),
                     F.timestamp_micros(F.col("_u.user_first_touch_timestamp")).alias("first_touch"))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each monthly cohort of new users that is active in the months after first contact.
+
+    Events are reduced to one row per user and month before the users are joined.
+    """
+    t = Tables(spark, root)
+    cohort, month = (F.trunc(utc_date_of_micros(c), "month") for c in ("user_first_touch_timestamp", "event_timestamp"))
+    users = t.shop_users.select("user_id", cohort.alias("cohort"))
+    sizes = users.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    months = t.web_events.select("user_id", month.alias("month")).distinct()
+    active = (months.join(users, "user_id").filter("month >= cohort")
+              .groupBy("cohort", F.months_between("month", "cohort").cast("int").alias("months_since"))
+              .agg(F.count("*").alias("active_users")))
+    return active.join(sizes, "cohort").select("cohort", "months_since", "cohort_size", "active_users",
+                                               (F.col("active_users") / F.col("cohort_size")).alias("retention"))

@@ -10,7 +10,7 @@ from ledgerline.functions.text import mask
 from ledgerline.sources.order_files import (ORDER_TYPES, file_stamp, type_order_lines, unify_order_batches,
                                             unify_order_lines)
 from ledgerline.sources.tables import Tables
-from ledgerline.streaming.orders import ORDER_SCHEMA
+from ledgerline.streaming.orders import parse_orders
 
 ORDER_COLUMNS = ["order_id", "submitted_at", "customer_id", "sales_rep_id", "shipping_address_attention",
                  "shipping_address_address", "shipping_address_city", "shipping_address_state", "shipping_address_zip"]
@@ -147,8 +147,7 @@ def append_new_files(batches: DataFrame, target_path: str) -> DataFrame:
 
 def stream_orders_exploded(events: DataFrame) -> DataFrame:
     """Valid order stream records, one row per product (order_id, product_id, quantity)."""
-    parsed = events.select(F.from_json("value", ORDER_SCHEMA).alias("o"))
-    valid = parsed.filter(F.col("o.orderId").isNotNull())
+    valid = parse_orders(events).filter(F.col("_valid") & F.col("o.orderId").isNotNull())
     return valid.select(F.col("o.orderId").alias("order_id"), F.explode("o.products").alias("p")).select(
         "order_id", F.col("p.productId").alias("product_id"), F.col("p.quantity").alias("quantity"))
 

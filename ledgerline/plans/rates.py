@@ -33,3 +33,18 @@ def fill_rate_gaps(spark: SparkSession, root: str) -> DataFrame:
     filled = F.coalesce(F.col("rate"), F.first("rate", ignorenulls=True).over(w_next),
                         F.last("rate", ignorenulls=True).over(w_prev))
     return x.select(*pair, "rate_date", filled.alias("rate"), F.col("rate").isNull().alias("filled"))
+
+
+def dq_daily_rate_once(spark: SparkSession, root: str) -> DataFrame:
+    """Weekdays on which a currency doesn't have exactly one daily rate to USD, with the live invoices of that day."""
+    t = Tables(spark, root)
+    daily = t.exchange_rates.filter("rate_type = 'DAILY' and to_currency = 'USD'")
+    days = daily.agg(F.min("rate_date").alias("a"), F.max("rate_date").alias("b")).filter("a is not null") \
+        .select(F.explode(F.sequence("a", "b")).alias("rate_date")).filter(F.weekday("rate_date") < 5)
+    due = days.withColumn("from_currency", F.explode(F.lit([r[0] for r in daily.select("from_currency").distinct().collect()])))
+    found = daily.groupBy("from_currency", "rate_date").agg(F.count("*").alias("rate_count"))
+    odd = due.join(found, ["from_currency", "rate_date"], "left").fillna(0, ["rate_count"]).filter("rate_count <> 1")
+    invoices = t.invoice_headers.filter("not _deleted").groupBy(
+        F.col("currency").alias("from_currency"), F.col("date_invoiced").alias("rate_date")).agg(F.count("*").alias("invoices"))
+    return odd.join(invoices, ["from_currency", "rate_date"], "left").fillna(0, ["invoices"]) \
+        .select("from_currency", "rate_date", "rate_count", "invoices")

@@ -17,7 +17,9 @@ from ledgerline.functions.dates import business_days, roll_to_weekday, run_perio
 from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.rates import attach_usd_rate
+from ledgerline.operators.relational import not_in, row_sequence, running_total
 from ledgerline.plans.invoices import dec38, live_lines, month_of, newest_lines
+from ledgerline.session import scratch_path
 from ledgerline.sources.tables import Tables
 
 AS_OF = dt.date(2025, 7, 1)
@@ -165,7 +167,7 @@ def write_single_extract(df: DataFrame, path: str, sep: str = "|") -> str:
     Only for aggregated extracts whose size is bounded by their grouping keys; the single
     writer task is the point of the extract, not a way to order data.
     """
-    df.coalesce(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
+    df.repartition(1).write.mode("overwrite").option("header", True).option("sep", sep).csv(path)
     return path
 
 
@@ -256,7 +258,7 @@ def sales_invoice_fact(spark: SparkSession, root: str) -> DataFrame:
 def write_sales_fact(fact: DataFrame, path: str) -> str:
     """Write the sales fact partitioned by invoice month."""
     (fact.withColumn("month", month_of("date_invoiced"))
-     .repartition("month").write.mode("overwrite").partitionBy("month").parquet(path))
+     .hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(path))
     return path
 
 
@@ -314,13 +316,24 @@ def sample_invoices(spark: SparkSession, root: str) -> DataFrame:
 
 def products_never_sold(spark: SparkSession, root: str) -> DataFrame:
     """Products on no invoice line, with SQL ``NOT IN`` semantics (a null id on the lines
-    would return nothing). The line side is reduced to distinct ids first, so the
-    null-aware anti join is planned against a catalogue-sized set."""
+    would return nothing)."""
     t = Tables(spark, root)
-    return spark.sql(
-        "SELECT product_id, product_name FROM {products} "
-        "WHERE product_id NOT IN (SELECT DISTINCT product_id FROM {lines})",
-        products=t.products, lines=t.invoice_lines)
+    return not_in(t.products.select("product_id", "product_name"), t.invoice_lines, "product_id")
+
+
+def invoice_register(spark: SparkSession, root: str) -> DataFrame:
+    """Register of all live invoices, numbered in date order, with a running total per currency.
+
+    The register is written as a table to the shared folder and read back.
+    """
+    live = Tables(spark, root).invoice_headers.filter("not _deleted").select(
+        "invoice_id", "invoice_number", "date_invoiced", "currency", "total_amount")
+    numbered = row_sequence(live, ["date_invoiced", "invoice_id"], "register_no")
+    register = running_total(numbered, ["register_no"], "currency", "total_amount", "running_total")
+    path = scratch_path(spark, "invoice-register")
+    register.select("register_no", "invoice_id", "invoice_number", "date_invoiced", "currency", "total_amount",
+                    F.col("running_total").cast("decimal(38,7)").alias("running_total")).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def changed_invoices(spark: SparkSession, root: str, mark: dt.datetime = dt.datetime(2025, 3, 1)) -> DataFrame:

@@ -93,7 +93,7 @@ def flatten(bronze_events: DataFrame) -> DataFrame:
     """Silver columns of bronze rows, plus a digest of the whole raw row that identifies
     exact repeats (two rows are repeats exactly when every raw column is equal)."""
     raw_cols = [c for c in bronze_events.columns if c != "event_date"]
-    digest = F.sha2(F.to_json(F.struct(*raw_cols)), 256)
+    digest = F.sha2(F.to_json(F.struct(*raw_cols), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256)
     return bronze_events.select(
         "event_date", "received_at", "user_id", "event_name", "traffic_source",
         F.col("ecommerce.purchase_revenue_in_usd").alias("revenue"), digest.alias("row_digest"))

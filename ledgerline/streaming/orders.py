@@ -1,7 +1,6 @@
 """Order stream: quarantine invalid records, drop redeliveries, write orders and items.
 
-Records are JSON text with arrival time. Invalid JSON is recognised by Spark's corrupt
-record column and sent, with its arrival time, to a quarantine folder. Redeliveries of
+Records are JSON text with arrival time. Text that isn't exactly one JSON value is sent, with its arrival time, to a quarantine folder. Redeliveries of
 an order are dropped by streaming de-duplication on the order id (the first arrival
 wins); with ``dedup_horizon`` set, the de-duplication state is bounded by a watermark on
 arrival time, which is right when redeliveries never come later than that horizon.
@@ -11,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.streaming.runner import to_parquet
@@ -19,15 +18,22 @@ from ledgerline.streaming.runner import to_parquet
 ORDER_SCHEMA = ("customerID bigint, orderId bigint, "
                 "products array<struct<productId string, quantity bigint, soldPrice double>>, salesRepId string, "
                 "shippingAddress struct<address string, attention string, city string, state string, zip string>, "
-                "submittedAt string, _corrupt string")
+                "submittedAt string")
 EVENT_SCHEMA = "received_at timestamp, value string"
 
 
+def is_json(value: str) -> Column:
+    """Whether a text is exactly one JSON value: in brackets, it must read as a list of one.
+
+    Field types don't matter; a field of another type than declared is null in the parsed record.
+    """
+    items = F.from_json(F.concat(F.lit("["), F.col(value), F.lit("]")), "array<string>")
+    return F.coalesce(F.size(items) == 1, F.lit(False))
+
+
 def parse_orders(events: DataFrame) -> DataFrame:
     """Parse each record; ``_valid`` is false for text that is not valid JSON."""
-    o = F.from_json("value", ORDER_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt"})
-    parsed = events.select("received_at", "value", o.alias("o"))
-    return parsed.withColumn("_valid", F.col("o").isNotNull() & F.col("o._corrupt").isNull())
+    return events.select("received_at", "value", F.from_json("value", ORDER_SCHEMA).alias("o"), is_json("value").alias("_valid"))
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:

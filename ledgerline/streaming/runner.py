@@ -79,11 +79,17 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str]) -> DataFram
     return newest_per_key(log, keys, "_batch_id").drop("_batch_id")
 
 
-def run_until_done(query: StreamingQuery, timeout_s: int = 1800) -> list[dict]:
-    """Wait for an available-now query to finish; return its progress reports."""
-    query.awaitTermination(timeout_s)
-    if query.isActive:
+def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> list[dict]:
+    """Wait for an available-now query to finish; return its progress reports.
+
+    Without a limit it waits to the end. A query still running after ``timeout_s`` seconds is
+    stopped and reported as a ``TimeoutError``, never as a result.
+    """
+    if timeout_s is None:
+        query.awaitTermination()
+    elif not query.awaitTermination(timeout_s):
         query.stop()
+        raise TimeoutError(f"streaming query still running after {timeout_s} seconds")
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
