@@ -19,8 +19,8 @@ from ledgerline.llm.token_counts import MODEL, SPACE, WORDS
 from ledgerline.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
-SHARD_SEQUENCES = 16384
-MEMO_WORDS = 1_000_000
+SHARD_SEQUENCES = 4096
+MEMO_WORDS = 600_000
 COMPRESSION_LEVEL = 6
 RUN_SEQUENCES = 1024
 ROUNDS = 4
@@ -46,27 +46,28 @@ def permuted(index: np.ndarray, size: int, key: int) -> np.ndarray:
     return values.astype(np.int64)
 
 
-class Encoder:
-    """Token ids of whole texts as bytes, remembered word by word."""
+class Encoder(dict):
+    """Token ids of whole texts as bytes; the dict remembers them word by word, as no piece of the model spans words."""
 
     def __init__(self, model: bytes) -> None:
+        super().__init__()
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.kind = np.dtype("<u2" if self.model.get_piece_size() <= 1 << 16 else "<u4")
-        self.code = self.kind.char
-        self.end = np.array([self.model.eos_id()], self.kind).tobytes()
-        self.words = {SPACE: np.array([self.model.piece_to_id(SPACE)], self.kind).tobytes()}
+        self.end = array(self.kind.char, [self.model.eos_id()]).tobytes()
 
-    def __call__(self, text: str) -> bytes:
-        """The ids of ``text`` and the end-of-text id; no piece of the model spans words."""
-        words = WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
-        new = [word for word in set(words) if word not in self.words]
-        for word, ids in zip(new, self.model.encode([word[1:].replace(SPACE, " ") for word in new], num_threads=1)):
-            self.words[word] = array(self.code, ids).tobytes()
-        encoded = b"".join(map(self.words.__getitem__, words)) + self.end
-        if len(self.words) > MEMO_WORDS:
-            self.words = {SPACE: self.words[SPACE]}
+    def __missing__(self, word: str) -> bytes:
+        """The ids of a word with the space before it, which the model adds itself."""
+        ids = self.model.encode(word[1:].replace(SPACE, " ")) if word != SPACE else [self.model.piece_to_id(SPACE)]
+        encoded = self[word] = array(self.kind.char, ids).tobytes()
         return encoded
 
+    def text(self, text: str) -> bytes:
+        """The ids of ``text`` and the end-of-text id."""
+        if len(self) > MEMO_WORDS:
+            self.clear()
+        words = WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
+        return b"".join(map(self.__getitem__, words)) + self.end
+
 
 _encoders: dict[bytes, Encoder] = {}
 
@@ -98,7 +99,7 @@ def packed_sequences(documents: DataFrame, model: bytes, length: int = SEQUENCE_
 
         for batch in batches:
             for text, doc in zip(batch.column("text"), batch.column("doc_id").to_pylist()):
-                parts.append(encoder(text.as_py() or ""))
+                parts.append(encoder.text(text.as_py() or ""))
                 ids.append(doc)
                 held += len(parts[-1])
                 if held >= RUN_SEQUENCES * stride:
