@@ -149,8 +149,12 @@ def sort_priority(df: DataFrame, col: str, priority: list[str], then: list[str]
 
 
 def date_dimension(spark: SparkSession, start: dt.date, end: dt.date, as_of: dt.date) -> DataFrame:
-    """Calendar days with July-to-June fiscal attributes and Previous/Current/Next flags."""
-    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date"))
+    """Calendar attributes of the days from ``start`` to ``end``."""
+    return calendar_attributes(spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date")), as_of)
+
+
+def calendar_attributes(days: DataFrame, as_of: dt.date) -> DataFrame:
+    """Column ``date`` with July-to-June fiscal attributes and Previous/Current/Next flags."""
     fy = F.year(F.add_months("date", 6))
     cur_fy = as_of.year + (1 if as_of.month >= 7 else 0)
 

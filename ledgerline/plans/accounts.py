@@ -20,15 +20,16 @@ from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import PLACEHOLDERS, clean_text, nullify, trim_ws
 from ledgerline.operators import history, keymap
 from ledgerline.operators.hierarchy import resolve_chains
-from ledgerline.operators.merge import assert_unique_keys, merge_newest
+from ledgerline.operators.merge import merge_newest
 from ledgerline.operators.versions import newest_per_key
+from ledgerline.session import scratch_path
+from ledgerline.sources.stored import read_partitioned, replace_partitions, stored
 from ledgerline.sources.tables import Tables
 
 KEY = ["source_system", "customer_id"]
 BRONZE_COLUMNS = ["source_system", "customer_id", "company", "customer_name", "customer_type", "address", "city",
                   "state", "postal_code", "country", "credit_limit", "phone", "created_on", "parent_customer_id",
                   "is_active", "_modified", "_deleted"]
-SOURCES = ["COL", "KGD", "EBS"]
 
 
 def _accounts(spark: SparkSession, root: str) -> DataFrame:
@@ -49,19 +50,21 @@ def bronze_accounts(raw: DataFrame, placeholders: bool = True) -> DataFrame:
 
 
 def account_bronze_load(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze account table over all deliveries."""
-    return bronze_accounts(_accounts(spark, root))
+    """Bronze account table over all deliveries, written and read back."""
+    return stored(load_bronze_delivery(None, _accounts(spark, root)), "accounts-bronze")
 
 
 def load_bronze_delivery(target: DataFrame | None, delivery: DataFrame) -> DataFrame:
     """Merge one raw delivery into the bronze table (upsert by newest version).
 
-    The delivery is cleaned and reduced to one version per key, checked for null or
-    repeated keys (the load stops on either), then merged so that the newest version
-    wins whatever order deliveries arrive in.
+    The delivery is cleaned and reduced to one version per key, then merged so that the
+    newest version wins whatever order deliveries arrive in. A null key stops the load when
+    its row is read; repeated keys can't be left after the reduction.
     """
     batch = bronze_accounts(delivery)
-    assert_unique_keys(batch, KEY, "account delivery")
+    for key in KEY:
+        stop = F.raise_error(F.lit(f"account delivery has a null {key}")).cast("string")
+        batch = batch.withColumn(key, F.coalesce(key, stop))
     return batch if target is None else merge_newest(target, batch, KEY)
 
 
@@ -92,8 +95,8 @@ def unknown_account(spark: SparkSession) -> DataFrame:
 
 
 def account_silver_dimension(spark: SparkSession, root: str) -> DataFrame:
-    """Typed account dimension (hashed ``_id``, parsed dates and amounts) plus the unknown member."""
-    return silver_accounts(bronze_accounts(_accounts(spark, root)))
+    """Typed account dimension (hashed ``_id``, parsed dates and amounts) plus the unknown member, as a written table."""
+    return stored(silver_accounts(bronze_accounts(_accounts(spark, root))), "accounts-silver")
 
 
 def consolidate_sources(dims: list[DataFrame], unknown: DataFrame, id_col: str = "_id") -> DataFrame:
@@ -104,13 +107,15 @@ def consolidate_sources(dims: list[DataFrame], unknown: DataFrame, id_col: str =
     return body.unionByName(unknown, allowMissingColumns=True)
 
 
-def consolidate_account_sources(spark: SparkSession, root: str, sources: list[str] = SOURCES) -> DataFrame:
-    """Consolidated account table from one dimension per source system."""
-    bronze = bronze_accounts(_accounts(spark, root), placeholders=False)
-    cols = ["_id", "_source", "account_id", "name", "_deleted"]
-    dims = [silver_accounts(bronze.filter(F.col("source_system") == s)).select(*cols) for s in sources]
-    unknown = unknown_account(spark).select(*cols)
-    return consolidate_sources(dims, unknown)
+def consolidate_account_sources(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated account table of every source system delivered, with one unknown member.
+
+    The table is partitioned by source, so that ``replace_partitions`` with the rows of one
+    source reloads that source alone.
+    """
+    dims = silver_accounts(bronze_accounts(_accounts(spark, root), placeholders=False)) \
+        .select("_id", "_source", "account_id", "name", "_deleted")
+    return read_partitioned(spark, replace_partitions(dims, scratch_path(spark, "accounts-consolidated"), "_source"), dims)
 
 
 # ---------------------------------------------------------------- keys
@@ -121,8 +126,9 @@ def account_natural_keys(raw: DataFrame) -> DataFrame:
 
 
 def account_key_map(spark: SparkSession, root: str) -> DataFrame:
-    """Stable integer id per account natural key within its source system."""
-    return keymap.build_key_map(spark, account_natural_keys(_accounts(spark, root)), "source_system", ["customer_id"])
+    """Stable integer id per account natural key within its source system, as a written table."""
+    keys = account_natural_keys(_accounts(spark, root))
+    return stored(keymap.build_key_map(spark, keys, "source_system", ["customer_id"]), "account-keys")
 
 
 def lookup_invoice_customer_key(spark: SparkSession, root: str) -> DataFrame:
@@ -189,23 +195,11 @@ def account_snapshot_as_of(spark: SparkSession, root: str,
 def account_snapshot_archive(spark: SparkSession, root: str, first: dt.date = dt.date(2023, 2, 1),
                              last: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
     """Month-end snapshots: for each month start M, the live accounts delivered before M,
-    archived under the month before M."""
+    archived under the month before M. A rerun replaces the months it carries."""
     cleaned = clean_accounts(_accounts(spark, root), placeholders=False)
     snaps = history.month_end_snapshots(cleaned.select(*KEY, "customer_name", "_modified", "_deleted"), KEY, first, last)
-    return snaps.select("_archive", *KEY, "customer_name", "_modified")
-
-
-def write_snapshot_archive(snapshots: DataFrame, path: str) -> str:
-    """Write snapshots partitioned by ``_archive``; a rerun replaces only the months it
-    carries (dynamic partition overwrite), which makes the load an upsert per month."""
-    spark = snapshots.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        snapshots.hint("rebalance", F.col("_archive")).write.mode("overwrite").partitionBy("_archive").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return path
+    snaps = snaps.select("_archive", *KEY, "customer_name", "_modified")
+    return read_partitioned(spark, replace_partitions(snaps, scratch_path(spark, "account-archive"), "_archive"), snaps)
 
 
 def account_load_metrics(spark: SparkSession, root: str, before: dt.datetime = dt.datetime(2025, 1, 1)) -> DataFrame:
@@ -353,9 +347,15 @@ def removed_duplicates(df: DataFrame, kept: DataFrame) -> DataFrame:
 
 
 def dq_remove_duplicate_accounts(spark: SparkSession, root: str) -> DataFrame:
-    """One row per normalized account key (the newest) with the number of rows the key had."""
+    """One row per normalized account key (the newest) with the number of rows the key had.
+
+    A sample of the removed rows, one key in sixteen, is written beside the result for inspection.
+    """
     raw = _accounts(spark, root).select("source_system", normalize_id("customer_id").alias("customer_id"), "_modified")
-    return remove_duplicates(raw, KEY).select(*KEY, "_modified", "dup_count")
+    kept = stored(remove_duplicates(raw, KEY).select(*KEY, "_modified", "dup_count"), "accounts-unique")
+    shown = F.sha2(F.concat_ws("|", *KEY), 256).startswith("0")
+    stored(removed_duplicates(raw.filter(shown), kept.filter(shown)), "accounts-removed")
+    return kept
 
 
 def dq_unique_key_accounts(spark: SparkSession, root: str) -> DataFrame:

@@ -157,3 +157,48 @@ def user_retention(spark: SparkSession, root: str) -> DataFrame:
               .agg(F.count("*").alias("active_users")))
     return active.join(sizes, "cohort").select("cohort", "months_since", "cohort_size", "active_users",
                                                (F.col("active_users") / F.col("cohort_size")).alias("retention"))
+
+
+FUNNEL = ["main", "product", "add_item", "cart", "checkout", "finalize"]
+
+
+def checkout_funnel(spark: SparkSession, root: str, steps: list[str] = FUNNEL) -> DataFrame:
+    """Users per traffic source who reach each step in order, and their share of the step before.
+
+    Each step needs one aggregation to a row per user, so a very active user costs no memory.
+    """
+    events = _events(spark, root).filter("user_id is not null and event_timestamp is not null") \
+        .select("user_id", "event_name", "event_timestamp", "traffic_source")
+    reached = events.filter(F.col("event_name") == steps[0]).groupBy("user_id") \
+        .agg(F.min(F.struct("event_timestamp", "traffic_source")).alias("m")) \
+        .select("user_id", "m.traffic_source", F.col("m.event_timestamp").alias("at"), F.lit(1).alias("step"))
+    for number, name in enumerate(steps[1:], 2):
+        after = events.filter(F.col("event_name") == name).select("user_id", F.col("event_timestamp").alias("next"))
+        reached = reached.join(after, "user_id", "left").groupBy("user_id", "traffic_source", "at", "step") \
+            .agg(F.min(F.when(F.col("next") >= F.col("at"), F.col("next"))).alias("next")) \
+            .select("user_id", "traffic_source", F.when(F.col("step") == number - 1, F.coalesce("next", "at"))
+                    .otherwise(F.col("at")).alias("at"),
+                    F.when((F.col("step") == number - 1) & F.col("next").isNotNull(), number).otherwise(F.col("step")).alias("step"))
+    counts = reached.groupBy("traffic_source").agg(*[F.count_if(F.col("step") >= n).alias(f"s{n}") for n in range(1, len(steps) + 1)])
+    rows = [F.struct(F.lit(n).alias("step"), F.lit(name).alias("event_name"), F.col(f"s{n}").alias("users"),
+                     (F.try_divide(F.col(f"s{n}"), F.col(f"s{max(n - 1, 1)}"))).alias("step_rate"))
+            for n, name in enumerate(steps, 1)]
+    return counts.select("traffic_source", F.inline(F.array(*rows)))
+
+
+# Time zones of the states outside US Eastern time.
+STATE_ZONES = {"America/Chicago": ["AL", "IL", "MN", "TX", "WI"], "America/Denver": ["CO"], "America/Phoenix": ["AZ"],
+               "America/Los_Angeles": ["CA", "WA"], "America/Anchorage": ["AK"]}
+
+
+def purchases_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Purchases, buyers and revenue per weekday and hour of the customer's own local time."""
+    bought = _events(spark, root).filter("event_name = 'finalize' and geo.state is not null").distinct()
+    zone = F.lit("America/New_York")
+    for name, states in STATE_ZONES.items():
+        zone = F.when(F.col("geo.state").isin(states), name).otherwise(zone)
+    utc = F.expr("timestamp_ntz'1970-01-01 00:00:00' + make_dt_interval(0, 0, 0, cast(event_timestamp as decimal(20,0)) / 1000000)")
+    local = bought.withColumn("at", F.convert_timezone(F.lit("UTC"), zone, utc))
+    return local.groupBy((F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")).agg(
+        F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"),
+        F.sum(F.coalesce("ecommerce.purchase_revenue_in_usd", F.lit(0.0))).alias("revenue"))

@@ -13,6 +13,7 @@ from ledgerline.functions.text import trim_ws
 from ledgerline.operators.merge import merge_newest
 from ledgerline.operators.versions import newest_per_key, with_key_count
 from ledgerline.plans.invoices import LINE_KEY
+from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 
 MARK = dt.datetime(2025, 3, 1)
@@ -34,14 +35,8 @@ def high_water_mark(df: DataFrame, group_col: str, col: str = "_modified") -> Da
 
 
 def high_water_mark_invoices(spark: SparkSession, root: str) -> DataFrame:
-    """Load state: the newest invoice header load time per source system."""
-    return high_water_mark(Tables(spark, root).invoice_headers, "source_system")
-
-
-def write_load_state(marks: DataFrame, path: str) -> str:
-    """Store the marks in the load state table (small: one row per source)."""
-    marks.coalesce(1).write.mode("overwrite").parquet(path)
-    return path
+    """Load state table: the newest invoice header load time per source system."""
+    return stored(high_water_mark(Tables(spark, root).invoice_headers, "source_system"), "load-state")
 
 
 def incremental_read(df: DataFrame, mark, lookback_days: int = 0, col: str = "_modified",
@@ -79,8 +74,20 @@ def bronze_lines(lines: DataFrame) -> DataFrame:
 
 
 def invoice_line_bronze_load(spark: SparkSession, root: str) -> DataFrame:
-    """Bronze invoice lines: the newest cleaned version of every line."""
-    return bronze_lines(Tables(spark, root).invoice_lines)
+    """Bronze invoice line table with the newest cleaned version of every line, from a first load of all deliveries."""
+    return load_lines(Tables(spark, root).invoice_lines)[0]
+
+
+def load_lines(source: DataFrame, lines: DataFrame | None = None, marks: DataFrame | None = None,
+               lookback_days: int = 2) -> tuple[DataFrame, DataFrame]:
+    """Load what ``source`` got since the stored mark into the bronze line table; returns the new (table, load state).
+
+    Both are written and read back; hand them to the next load. Without them, everything is loaded.
+    """
+    mark = marks.first().mark if marks is not None else None
+    state, _ = load_lines_incremental(source, lines, mark or dt.datetime(1900, 1, 10), lookback_days)
+    table = stored(state, "invoice-lines-bronze")
+    return table, stored(table.agg(F.max("_modified").alias("mark")), "invoice-lines-mark")
 
 
 def load_lines_incremental(source: DataFrame, target: DataFrame | None, mark, lookback_days: int = 2) -> tuple[DataFrame, DataFrame]:

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.dates import utc_instant
 from ledgerline.functions.text import mask
 from ledgerline.sources.order_files import (ORDER_TYPES, file_stamp, type_order_lines, unify_order_batches,
                                             unify_order_lines)
+from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 from ledgerline.streaming.orders import parse_orders
 
@@ -25,14 +25,9 @@ def unified_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def order_batch_ingest(spark: SparkSession, root: str) -> DataFrame:
-    """Fixed-width, tab and comma order files as one typed order line table."""
-    return unified_batch(spark, root)
-
-
-def write_unified_batch(batch: DataFrame, path: str, ingested_at) -> str:
-    """Write the unified batch with its ingest file and ingest time."""
-    batch.withColumn("ingested_at", utc_instant(ingested_at)).write.mode("overwrite").parquet(path)
-    return path
+    """Fixed-width, tab and comma order files as one typed order line table, written with the time of the load."""
+    batch = unified_batch(spark, root)
+    return stored(batch.withColumn("ingested_at", F.current_timestamp()), "order-lines").select(*batch.columns)
 
 
 def line_items(batch: DataFrame) -> DataFrame:
@@ -61,17 +56,15 @@ def sales_reps(batch: DataFrame) -> DataFrame:
 
 
 def order_star_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Line items of the unified batch (orders and reps: ``orders_table``, ``sales_reps``)."""
-    return line_items(unified_batch(spark, root))
+    """Line items of the unified batch, written beside the orders and sales rep tables."""
+    return star_schema(unified_batch(spark, root))["line_items"]
 
 
-def write_star_schema(batch: DataFrame, folder: str) -> dict[str, str]:
-    """Write the orders, line item and sales rep tables under ``folder``."""
-    paths = {name: f"{folder}/{name}" for name in ("orders", "line_items", "sales_reps")}
-    orders_table(batch).write.mode("overwrite").parquet(paths["orders"])
-    line_items(batch).write.mode("overwrite").parquet(paths["line_items"])
-    sales_reps(batch).write.mode("overwrite").parquet(paths["sales_reps"])
-    return paths
+def star_schema(batch: DataFrame) -> dict[str, DataFrame]:
+    """The orders, line item and sales rep tables of ``batch``, written and read back; files are parsed once."""
+    batch = stored(batch, "order-lines")
+    return {name: stored(make(batch), f"order-star-{name}")
+            for name, make in {"orders": orders_table, "line_items": line_items, "sales_reps": sales_reps}.items()}
 
 
 def sales_rep_dimension(spark: SparkSession, root: str) -> DataFrame:
@@ -136,11 +129,7 @@ def new_files(batches: DataFrame, target: DataFrame) -> DataFrame:
 
 def append_new_files(batches: DataFrame, target_path: str) -> DataFrame:
     """Append the unseen files to the target table and return what was appended."""
-    spark = batches.sparkSession
-    target = spark.read.parquet(target_path)
-    fresh = new_files(batches, target)
-    # The target's files are listed when the plan is built, so the appended files are
-    # not read back by this same write.
+    fresh = stored(new_files(batches, batches.sparkSession.read.parquet(target_path)), "order-files-new")
     fresh.write.mode("append").parquet(target_path)
     return fresh
 

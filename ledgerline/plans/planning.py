@@ -12,6 +12,7 @@ from ledgerline.functions.keys import normalize_id
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.planning import horizon_pivot
 from ledgerline.operators.rates import attach_usd_rate
+from ledgerline.operators.relational import calendar_attributes
 from ledgerline.plans.invoices import live_lines, month_of
 from ledgerline.plans.sales import convert_units
 from ledgerline.sources.tables import Tables
@@ -192,3 +193,33 @@ def supply_lanes(spark: SparkSession, root: str) -> DataFrame:
     return lanes.groupBy("source_site", "destination_state").agg(
         F.count(F.lit(1)).alias("lines"), F.sum(F.coalesce("quantity", F.lit(0))).cast("decimal(38,7)").alias("quantity"),
         F.min("date_invoiced").alias("first_shipped"), F.max("date_invoiced").alias("last_shipped"))
+
+
+def date_dimension(spark: SparkSession, root: str, as_of: dt.date = dt.date(2025, 7, 1)) -> DataFrame:
+    """Calendar of all years with invoices, with July-to-June fiscal attributes and flags relative to ``as_of``."""
+    span = Tables(spark, root).invoice_headers.agg(F.min("date_invoiced").alias("a"), F.max("date_invoiced").alias("b"))
+    last = F.date_sub(F.trunc(F.add_months("b", 12), "year"), 1)
+    days = span.filter("a is not null").select(F.explode(F.sequence(F.trunc("a", "year"), last)).alias("date"))
+    return calendar_attributes(days, as_of).select(
+        "date", F.date_format("date", "yyyyMMdd").cast("int").alias("day_id"), "month_end",
+        (F.col("weekday") + 1).alias("weekday"), "fiscal_year",
+        F.ceil(F.col("fiscal_month") / 3).cast("int").alias("fiscal_quarter"), "fiscal_month",
+        F.col("month_flag").alias("period_flag"), "fiscal_year_flag")
+
+
+def customer_allocation(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 1, 1), months: int = 6) -> DataFrame:
+    """Cases to allocate per month to each customer and product: the mean of ``months`` months, net of returns.
+
+    Quantities are summed per unit before they are converted, so conversions join a small table.
+    """
+    t = Tables(spark, root)
+    dated = (F.col("date_invoiced") >= F.lit(first)) & (F.col("date_invoiced") < F.add_months(F.lit(first), months))
+    kept = live_lines(t.invoice_lines, t.invoice_headers, ["source_system", "customer_id"],
+                      ["product_id", "line_type", "quantity", "uom"], dated & F.col("customer_id").isNotNull(),
+                      F.col("line_type").isin("SALE", "RETURN"))
+    key = ["source_system", "customer_id", "product_id"]
+    moved = kept.groupBy(*key, "uom").agg(F.sum("quantity").alias("quantity"))
+    eaches = convert_units(moved, t.uom_conversions).withColumnRenamed("factor", "each").withColumn("uom", F.lit("CS"))
+    cases = F.col("quantity").cast("double") * F.col("each").cast("double") / F.col("factor").cast("double")
+    return convert_units(eaches, t.uom_conversions).groupBy(*key).agg(
+        (F.coalesce(F.sum(cases), F.lit(0.0)) / months).alias("allocated_cases"))

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType
 from ledgerline.functions.dates import EARLIEST
 from ledgerline.functions.text import collapse_spaces, shorten, title_case, trim_ws
 from ledgerline.operators.hierarchy import resolve_chains
+from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 
 AS_OF = dt.date(2025, 7, 1)
@@ -87,8 +88,8 @@ def product_dimension_rows(products: DataFrame, as_of: dt.date = AS_OF) -> DataF
 
 
 def product_dimension(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:
-    """Conformed product dimension with discontinuation status and the unknown member."""
-    return product_dimension_rows(_products(spark, root), as_of)
+    """Conformed product dimension with discontinuation status and the unknown member, as a written table."""
+    return stored(product_dimension_rows(_products(spark, root), as_of), "products")
 
 
 def substitute_products(spark: SparkSession, root: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -5,13 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators.rates import DAILY, current_rates, rate_validity
+from ledgerline.operators.rates import DAILY, attach_usd_rate, current_rates, rate_validity
+from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 
 
 def exchange_rate_validity(spark: SparkSession, root: str) -> DataFrame:
-    """One rate table with inclusive validity dates per (pair, type, rate_date)."""
-    return rate_validity(Tables(spark, root).exchange_rates)
+    """One written rate table with inclusive validity dates per (pair, type, rate_date)."""
+    return stored(rate_validity(Tables(spark, root).exchange_rates), "exchange-rates")
+
+
+def restate_spot_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The invoice header table with missing spot rates filled by the USD rate valid on the invoice date.
+
+    All other columns are written as they were; ``restated`` marks the rates filled in. A second
+    run finds nothing to fill that the first one could.
+    """
+    t = Tables(spark, root)
+    missing = F.col("exchange_spot_rate").isNull()
+    filled = attach_usd_rate(t.invoice_headers, t.exchange_rates, name="_usd_rate") \
+        .withColumn("restated", missing & F.col("_usd_rate").isNotNull()) \
+        .withColumn("exchange_spot_rate", F.coalesce("exchange_spot_rate", "_usd_rate"))
+    table = stored(filled.select(*t.invoice_headers.columns, "restated"), "invoice-headers")
+    return table.select("invoice_id", "exchange_spot_rate", "restated")
 
 
 def fill_rate_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import business_days, roll_to_weekday, run_period as run_period_expr, utc_date, utc_instant
-from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.rates import attach_usd_rate
 from ledgerline.operators.relational import not_in, row_sequence, running_total
-from ledgerline.plans.invoices import dec38, live_lines, month_of, newest_lines
+from ledgerline.plans.accounts import attach_account_key
+from ledgerline.plans.invoices import LINE_KEY, dec38, live_lines, month_of, newest_lines
 from ledgerline.session import scratch_path
+from ledgerline.sources.stored import merge_partitions, read_partitioned, replace_partitions, stored
 from ledgerline.sources.tables import Tables
 
 AS_OF = dt.date(2025, 7, 1)
@@ -172,8 +173,10 @@ def write_single_extract(df: DataFrame, path: str, sep: str = "|") -> str:
 
 
 def export_sales_extract(spark: SparkSession, root: str) -> DataFrame:
-    """Rows of the monthly per-product sales extract (see ``write_single_extract``)."""
-    return monthly_product_sales(spark, root)
+    """Monthly sales per product as one pipe-delimited file with a header line; returns the file's rows."""
+    sold = monthly_product_sales(spark, root)
+    path = write_single_extract(sold, scratch_path(spark, "sales-extract"))
+    return spark.read.schema(sold.schema).option("header", True).option("sep", "|").csv(path)
 
 
 def dq_return_ratio_bounds(spark: SparkSession, root: str, low: float = 0.01, high: float = 0.15) -> DataFrame:
@@ -233,33 +236,55 @@ def convert_currency_invoices(spark: SparkSession, root: str) -> DataFrame:
                     (F.col("total_amount") * F.col("rate")).cast("double").alias("total_usd"))
 
 
-def account_natural_keys(accounts: DataFrame) -> DataFrame:
-    """Distinct (source_system, customer_id) of account deliveries, ids normalized."""
-    return accounts.select("source_system", normalize_id("customer_id").alias("customer_id")).distinct()
-
-
 def sales_invoice_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Live invoice lines with customer key, header attributes, USD rate and amount."""
+    """Live invoice lines with customer key, header attributes, USD rate and amount, written by invoice month."""
     t = Tables(spark, root)
     h = t.invoice_headers.select("invoice_id", "source_system", "customer_id", "date_invoiced", "currency", "_deleted")
     h = attach_usd_rate(h, t.exchange_rates, "currency", "date_invoiced")
-    known = account_natural_keys(t.accounts_raw).select(
-        F.col("source_system").alias("_a_src"), F.col("customer_id").alias("_a_id"), F.lit(True).alias("_a_found"))
-    cid = trim_ws("customer_id")
-    h = h.join(known, (F.col("source_system") == F.col("_a_src")) & (cid == F.col("_a_id")), "left")
-    h = h.withColumn("customer_key", F.when(F.col("_a_found"), hash_key("source_system", cid)).otherwise(F.lit("0")))
+    h = attach_account_key(h, t.accounts_raw)
     kept = live_lines(t.invoice_lines, h, ["date_invoiced", "source_system", "customer_key", "rate"],
                       line_cols=["product_id", "line_type", "quantity", "line_amount"])
-    return kept.select("invoice_id", "line_no", "date_invoiced", "source_system", "customer_key", "product_id",
+    fact = kept.select("invoice_id", "line_no", "date_invoiced", "source_system", "customer_key", "product_id",
                        "line_type", "quantity", "line_amount", "rate",
                        (F.col("line_amount") * F.col("rate")).cast("double").alias("amount_usd"))
+    monthly = fact.withColumn("month", month_of("date_invoiced"))
+    path = replace_partitions(monthly, scratch_path(spark, "sales-fact"), "month")
+    return read_partitioned(spark, path, monthly).select(*fact.columns)
 
 
-def write_sales_fact(fact: DataFrame, path: str) -> str:
-    """Write the sales fact partitioned by invoice month."""
-    (fact.withColumn("month", month_of("date_invoiced"))
-     .hint("rebalance", F.col("month")).write.mode("overwrite").partitionBy("month").parquet(path))
-    return path
+def sales_fact_refresh(spark: SparkSession, root: str, delivered_from: dt.datetime = dt.datetime(2025, 6, 1)) -> DataFrame:
+    """Sales lines per month after a late delivery was merged into the monthly sales table.
+
+    The table holds what was loaded before ``delivered_from``; the delivery is everything since. Only
+    the months that the delivery touches are rewritten.
+    """
+    t = Tables(spark, root)
+    late = F.col("_modified") >= utc_instant(delivered_from)
+
+    def rows(lines: DataFrame) -> DataFrame:
+        kept = live_lines(lines, t.invoice_headers, ["date_invoiced"], ["product_id", "line_type", "quantity", "line_amount"])
+        return kept.withColumn("month", month_of("date_invoiced"))
+
+    path = replace_partitions(rows(t.invoice_lines.filter(~late)), scratch_path(spark, "sales-by-month"), "month")
+    delivery = stored(rows(t.invoice_lines.filter(late)), "sales-delivery")
+    rewritten = merge_partitions(delivery, path, LINE_KEY, "month")
+    table = read_partitioned(spark, path, delivery)
+    return table.groupBy("month").agg(F.count("*").alias("line_count"), dec38(F.sum("line_amount")).alias("line_amount")) \
+        .withColumn("rewritten", F.coalesce(F.col("month").isin(rewritten), F.lit(False)))
+
+
+def products_bought_together(spark: SparkSession, root: str) -> DataFrame:
+    """Product pairs sold on the same invoice, with how much more often than by chance (lift)."""
+    sold = _sale_quantities(spark, root, []).select("invoice_id", "product_id").distinct()
+    baskets = stored(sold.groupBy("invoice_id").agg(F.sort_array(F.collect_set("product_id")).alias("products")), "baskets")
+    pairs = baskets.select("products", F.posexplode("products").alias("i", "product_a")) \
+        .select("product_a", F.explode(F.expr("slice(products, i + 2, size(products))")).alias("product_b")) \
+        .groupBy("product_a", "product_b").agg(F.count("*").alias("invoices_together"))
+    each = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(F.count("*").alias("n"))
+    a, b = each.toDF("product_a", "_a"), each.toDF("product_b", "_b")
+    lift = F.col("invoices_together").cast("double") * baskets.select(F.count("*")).scalar() / F.col("_a") / F.col("_b")
+    return pairs.join(a, "product_a").join(b, "product_b").select(
+        "product_a", "product_b", "invoices_together", lift.alias("lift"))
 
 
 # ---------------------------------------------------------------- invoice calendar
@@ -297,9 +322,9 @@ def retention_purge(df: DataFrame, date_col: str, months: int, as_of: dt.date) -
 
 
 def retention_purge_invoices(spark: SparkSession, root: str, months: int = 13, as_of: dt.date = AS_OF) -> DataFrame:
-    """Invoice headers inside the 13-month retention window before ``as_of``."""
-    h = Tables(spark, root).invoice_headers.select("invoice_id", "date_invoiced", "_deleted")
-    return retention_purge(h, "date_invoiced", months, as_of)
+    """The invoice header table without rows older than the 13-month retention window before ``as_of``."""
+    kept = stored(retention_purge(Tables(spark, root).invoice_headers, "date_invoiced", months, as_of), "invoice-headers")
+    return kept.select("invoice_id", "date_invoiced", "_deleted")
 
 
 def hash_sample(df: DataFrame, col: str, prefix: str = "0") -> DataFrame:

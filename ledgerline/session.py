@@ -9,6 +9,8 @@ run time.
 from __future__ import annotations
 
 import os
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -55,10 +57,13 @@ def build_session(master: str | None = None, app_name: str = "ledgerline",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
-    Lineage cuts (``DataFrame.checkpoint``) and intermediate tables go here, never to a
-    machine-local temporary folder. The setting must be present; tests set their own.
+    Lineage cuts (``DataFrame.checkpoint``) and written tables go here. The setting must be
+    present on a cluster. In local mode, where all tasks share one disk, a new temporary folder
+    serves when it is unset.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        path = tempfile.mkdtemp(prefix="ledgerline-")
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     if not spark.sparkContext.getCheckpointDir():
