@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.session import cut_lineage
+from ledgerline.sources.stored import stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -35,5 +35,5 @@ def _edges(frame: DataFrame) -> DataFrame:
 
 
 def _settled(frame: DataFrame) -> tuple[DataFrame, tuple]:
-    edges = cut_lineage(_edges(frame))
+    edges = stored(_edges(frame), "links")
     return edges, tuple(edges.agg(F.count("*"), F.expr("bit_xor(xxhash64(high, low))")).first())
