@@ -83,11 +83,17 @@ def _fingerprints():
 
 
 def _shared_buckets(members: DataFrame) -> DataFrame:
-    """(bucket, size, doc_id) for the band buckets with several classes, one of those with equal members."""
-    bands = members.where("bands is not null").select("doc_id", F.explode("bands").alias("bucket"))
-    buckets = (bands.groupBy("bucket").agg(F.count("*").alias("size"), F.expr("bit_xor(xxhash64(doc_id))").alias("who"))
-               .where("size > 1").groupBy("size", "who").agg(F.min("bucket").alias("bucket")))
-    return saved(bands.join(buckets.select("bucket", "size"), "bucket"), "buckets")
+    """(bucket, size, doc_id) for the band buckets with several classes, one of those with equal members.
+
+    A document enters a bucket once, however many rows repeat it; ``size`` counts those rows.
+    """
+    bands = (members.where("bands is not null").groupBy("doc_id")
+             .agg(F.count("*").alias("copies"), F.array_distinct(F.flatten(F.collect_set("bands"))).alias("bands"))
+             .select("doc_id", "copies", F.explode("bands").alias("bucket")))
+    buckets = (bands.groupBy("bucket").agg(F.count("*").alias("ids"), F.sum("copies").alias("size"),
+                                           F.expr("bit_xor(xxhash64(doc_id))").alias("who"))
+               .where("ids > 1").groupBy("ids", "size", "who").agg(F.min("bucket").alias("bucket")))
+    return saved(bands.drop("copies").join(buckets.select("bucket", "size"), "bucket"), "buckets")
 
 
 def _confirmed_links(source: DataFrame, buckets: DataFrame, percent: int) -> DataFrame:

@@ -91,6 +91,16 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_a_table_loaded_twice(spark):
+    rng, rows = random.Random(11), []
+    for i in range(0, 60, 2):
+        text = sentence(rng, 60)
+        rows += [(i, text), (i + 1, text + " end")]
+    docs = documents(spark, rows + rows)
+    assert {(r.doc_id, r.component_id) for r in near_duplicate_groups(docs).collect()} == {(i, i - i % 2) for i in range(60)}
+    assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == list(range(0, 60, 2))
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(6, 60)] + [(None, 3), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
