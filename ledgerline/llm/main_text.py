@@ -14,14 +14,20 @@ from ledgerline.llm.shared import per_batch
 
 # Elements whose content is never shown as text.
 HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas audio video select".split())
+# What a head may hold; anything else begins the body, as </head> may be left out.
+HEAD_CONTENT = frozenset("title meta link base basefont bgsound script style noscript template".split())
 # Elements around the article rather than of it.
-FURNITURE = frozenset("nav footer aside form button menu dialog".split())
+FURNITURE = frozenset("nav footer aside button menu dialog".split())
 # Words in class, id or role that name furniture.
 FURNITURE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|newsletter|"
     r"subscribe|nav\w*|menu|breadcrumbs?|sidebar|side|widget|related|recommend\w*|share|sharing|social|comments?|disqus|"
     r"respon(?:se|d)s?|footer|masthead|site-?header|complementary|navigation|contentinfo|search|login|pagination|pager)(?:$|[\s_-])",
     re.IGNORECASE)
+# Class names that tell of a layout, not of what the element is: with-sidebar, elementor-widget.
+LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:with|has|no|without)-\S+|elementor-widget(?:-container|-wrap)?)", re.IGNORECASE)
+# Names of furniture that often holds more text than the article, or articles of its own.
+APART_NAMES = re.compile(r"comment|disqus|respon[sd]|related|recommend|footer|cookie|consent|gdpr|contentinfo", re.IGNORECASE)
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption
 figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th
 thead tr ul""".split())
@@ -30,36 +36,59 @@ ARTICLE = frozenset(("article", "main"))
 SPACES = re.compile(r"\s+")
 
 
+class _Box:
+    """A form or an element named like furniture, which may yet wrap the article; the first box is the page."""
+
+    def __init__(self, outer: _Box | None, apart: bool = False) -> None:
+        self.outer, self.apart = outer, apart
+        self.own = self.whole = 0  # characters outside links: in no inner box, and in all
+        self.has_article = self.holds_article = self.holds_main = False
+        self.shown = outer is None
+
+
 class _Lines(HTMLParser):
     """Cuts a page into lines at block elements and counts each line's text and tags."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
-        self.hidden = self.articles = 0
+        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.hidden = self.links = self.tags = 0
+        self.boxes = [_Box(None)]
+        self.within = [self.boxes[0]]
+        self.around = [0]  # for each article region the one it lies in
         self.regions = [0]
-        self.words: list[str] = []
-        self.tags = self.linked = self.links = 0
-        self.lines: list[tuple[str, int, int, int]] = []
+        self.words: list[tuple[str, _Box, bool]] = []
+        self.raw: list[tuple[list[tuple[str, _Box, bool]], int, int]] = []
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
+        if tag not in HEAD_CONTENT:
+            self._end_head(tag == "body")
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
             if tag == "p" and self.open and self.open[-1][0] == "p":
                 self._close(len(self.open) - 1)
         elif tag == "br":
-            self.words.append(" ")
+            self.words.append((" ", self.boxes[0], False))
         if tag in VOID:
             return
-        skip = tag in HIDDEN or tag in FURNITURE or tag == "header" and len(self.regions) == 1 or tag not in ("html", "body", "article", "main") \
-            and any(name in ("class", "id", "role") and value and FURNITURE_NAMES.search(value) for name, value in attributes)
-        self.open.append((tag, skip, tag in ARTICLE))
+        skip = tag in HIDDEN or tag in FURNITURE or tag == "header" and len(self.regions) == 1
+        names = [] if skip or self.hidden or tag in ("html", "body", "article", "main") else [
+            value for name, value in attributes if name in ("class", "id", "role") and value and FURNITURE_NAMES.search(value)
+            and FURNITURE_NAMES.search(LAYOUT_NAMES.sub("", value))]
+        boxed = bool(names) or tag == "form" and not self.hidden
+        if boxed:
+            self.within.append(_Box(self.within[-1], any(map(APART_NAMES.search, names))))
+            self.boxes.append(self.within[-1])
+        self.open.append((tag, skip, tag in ARTICLE, boxed))
         self.hidden += skip
         self.links += tag == "a"
         if tag in ARTICLE:
-            self.articles += 1
-            self.regions.append(self.articles)
+            self.around.append(self.regions[-1])
+            self.regions.append(len(self.around) - 1)
+            if not self.hidden:
+                self.within[-1].has_article = True
+                self.within[-1].holds_main |= tag == "main"
 
     def handle_endtag(self, tag: str) -> None:
         self.tags += 1
@@ -70,39 +99,88 @@ class _Lines(HTMLParser):
                 self._close(at)
                 break
 
+    def _end_head(self, anywhere: bool = False) -> None:
+        if self.hidden and (self.open[-1][0] == "head" or anywhere):
+            at = next((at for at, own in enumerate(self.open) if own[0] == "head"), None)
+            if at is not None:
+                self._close(at)
+
     def _close(self, at: int) -> None:
-        for tag, skip, article in self.open[at:]:
+        for tag, skip, article, boxed in self.open[at:]:
             self.hidden -= skip
             del self.regions[len(self.regions) - article:]
+            del self.within[len(self.within) - boxed:]
             self.links -= tag == "a"
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and self.open[-1][0] == "head" and not data.isspace():
+            self._end_head()
         if not self.hidden:
-            self.words.append(data)
-            self.linked += len(data) * bool(self.links)
+            self.words.append((data, self.within[-1], bool(self.links)))
+            if not self.links:
+                self.within[-1].own += len(data.strip())
 
     def end_line(self) -> None:
-        text = SPACES.sub(" ", "".join(self.words)).strip()
-        if text:
-            self.lines.append((text, self.tags, self.linked, self.regions[-1]))
-            self.tags = 0
-        self.words, self.linked = [], 0
+        if self.words:
+            self.raw.append((self.words, self.tags, self.regions[-1]))
+            self.words, self.tags = [], 0
+
+    def lines(self) -> list[tuple[str, int, int, int]]:
+        """Text, tags, linked characters and article region of each line that isn't furniture."""
+        self._show_wrappers()
+        lines, tags = [], 0
+        for words, own_tags, region in self.raw:
+            tags += own_tags
+            words = [(data, linked) for data, box, linked in words if box.shown]
+            text = SPACES.sub(" ", "".join(data for data, _ in words)).strip()
+            if text:
+                lines.append((text, tags, sum(len(data) for data, linked in words if linked), region))
+                tags = 0
+        return lines
+
+    def _show_wrappers(self) -> None:
+        """Shows the boxes that wrap the article.
+
+        These hold the main element, most of the page's text (nearly all of it where an article stands
+        outside), or an article where none stands outside and less text does. Comments and the like count
+        only if no article stands outside and next to nothing is left without them.
+        """
+        for box in reversed(self.boxes):
+            box.whole += box.own
+            box.holds_article |= box.has_article
+            if box.outer:
+                box.outer.whole += box.whole
+                box.outer.holds_article |= box.holds_article
+                box.outer.holds_main |= box.holds_main
+        page = self.boxes[0]
+        for box in self.boxes[1:]:
+            outer = box.outer
+            if not outer.shown:
+                continue
+            if box.apart:
+                box.shown = box.holds_main or not outer.has_article and box.whole > 0.9 * page.whole
+            else:
+                box.shown = (box.holds_main or box.whole > (0.9 if outer.has_article else 0.5) * page.whole
+                             or box.holds_article and not outer.has_article and box.whole > outer.own)
+            box.has_article |= outer.has_article
+            box.own += outer.own
 
 
 def main_text(html: str | None, deviation: float = 1.0) -> str:
     """The article of a page as blocks joined by two line feeds; empty if there is none.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and anything hidden are left out
-    by their elements and names. Each remaining line's text-to-tag ratio is smoothed over its neighbours, and
-    two clusters of ratios part content from the rest. If most of the content lies in an element that marks an
-    article, the region is that element with its short lines too; else it is the content lines.
+    by their elements and names, unless a form or a name turns out to wrap the article. Each remaining line's
+    text-to-tag ratio is smoothed over its neighbours, and two clusters of ratios part content from the rest.
+    If most of the content lies in an element that marks an article, the region is that element with its short
+    lines too; else it is the content lines.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    lines = parser.lines
+    lines = parser.lines()
     keep = content_lines(np.array([max(len(text) - 2 * linked, 0) / (tags + 1) for text, tags, linked, _ in lines]), deviation)
     sizes: dict[int, int] = {}
     for (text, _, _, region), kept in zip(lines, keep):

@@ -151,6 +151,19 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert sorted(map(tuple, page_texts(pages).collect())) == [(1, None, "", 0), (2, "u", "a b", 3)]
 
 
+def test_main_text_inside_wrappers_named_like_furniture():
+    line = "A long sentence of the story and more. " * 6
+    text, story = line.strip(), f"<p>{line}</p><p>{line}</p>"
+    menu = "<ul class=menu><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>"
+    remarks = f"<div class=comments><article><p>{line}</p></article></div>"
+    for start, end in (("<form id=aspnet>", "</form>"), ("<div class=with-sidebar>", "</div>"), ("<div class='page sidebar'>", "</div>"),
+                       ("<div class=elementor-widget>", "</div>"), ("<head><title>T</title><body>", ""), ("<head><meta name=a>", "")):
+        assert main_text(f"{start}{menu}{story}{end}<form>Search all</form>") == f"{text}\n\n{text}", start
+        assert main_text(f"{start}{menu}<article>{story}</article>{remarks}{end}") == f"{text}\n\n{text}", start
+    assert main_text("".join(f"<div class='elementor-widget'><p>{line}</p></div>" for _ in range(5))) == "\n\n".join([text] * 5)
+    assert main_text(f"{story}<div class=comments>{story * 3}</div>") == f"{text}\n\n{text}"
+
+
 def test_rules_and_learned_addresses(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "shop.com", "/x/"), Rule("block", "bad.org", "/")]
     urls = ["http://a.com/1", "https://M.Shop.com/x/1?q#f", "http://shop.com", "http://notshop.com/x/1", "nothing", None]
