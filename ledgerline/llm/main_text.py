@@ -173,8 +173,8 @@ def main_text(html: str | None, deviation: float = 1.0) -> str:
     Menus, headers, footers, sidebars, notices, adverts, forms, comments and anything hidden are left out
     by their elements and names, unless a form or a name turns out to wrap the article. Each remaining line's
     text-to-tag ratio is smoothed over its neighbours, and two clusters of ratios part content from the rest.
-    If most of the content lies in an element that marks an article, the region is that element with its short
-    lines too; else it is the content lines.
+    If an article or main element holds more content than lies outside all of them, the text is that of every
+    such element with content and of those around it, short lines too; else it is the content lines.
     """
     parser = _Lines()
     parser.feed(html or "")
@@ -185,8 +185,13 @@ def main_text(html: str | None, deviation: float = 1.0) -> str:
     sizes: dict[int, int] = {}
     for (text, _, _, region), kept in zip(lines, keep):
         sizes[region] = sizes.get(region, 0) + len(text) * bool(kept)
-    main = max(sizes, key=sizes.__getitem__, default=0)
-    return "\n\n".join(line[0] for line, kept in zip(lines, keep) if (line[3] == main if main else kept))
+    marked = max(sizes, key=sizes.__getitem__, default=0) > 0
+    chosen = {0}
+    for region in (region for region, size in sizes.items() if size):
+        while region not in chosen:
+            chosen.add(region)
+            region = parser.around[region]
+    return "\n\n".join(line[0] for line, kept in zip(lines, keep) if (line[3] and line[3] in chosen if marked else kept))
 
 
 def content_lines(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:

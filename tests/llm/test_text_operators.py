@@ -164,6 +164,15 @@ def test_main_text_inside_wrappers_named_like_furniture():
     assert main_text(f"{story}<div class=comments>{story * 3}</div>") == f"{text}\n\n{text}"
 
 
+def test_main_text_of_several_articles():
+    line = "A long sentence of the story and more. " * 6
+    text, menu = line.strip(), "<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>"
+    parts = "".join(f"<article><h2>Part {i}</h2><p>{line * i}</p></article>" for i in (1, 2, 3))
+    want = [own for i in (1, 2, 3) for own in (f"Part {i}", " ".join([text] * i))]
+    assert main_text(menu + parts) == "\n\n".join(want)
+    assert main_text(f"{menu}<main><h1>Title</h1><p>Intro.</p>{parts}</main><p>Imprint</p>") == "\n\n".join(["Title", "Intro.", *want])
+
+
 def test_rules_and_learned_addresses(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "shop.com", "/x/"), Rule("block", "bad.org", "/")]
     urls = ["http://a.com/1", "https://M.Shop.com/x/1?q#f", "http://shop.com", "http://notshop.com/x/1", "nothing", None]
