@@ -4,6 +4,10 @@ Texts become templates: numbers, names and units turn into typed placeholders. W
 template words are joined between documents and benchmark. A question counts as found where enough
 of its windows line up in a document and its placeholders map consistently: one value of the
 question stands for one value of the document throughout.
+
+Each text is read in two ways, as a capital at the start of a sentence may or may not begin a name. The
+plain reading takes such words as they are, and each name word by itself. The named reading takes them for
+names, and a run of name words for one name, so that names of any length fit. Either reading may find a question.
 """
 
 from __future__ import annotations
@@ -68,7 +72,44 @@ class Templates:
         unit = np.zeros(len(starts), bool)
         unit[1:] = (kinds[:-1] == _NUMBER) & ~edge[starts[1:]] & np.isin(values[1:], self.units)
         kinds[unit] = _UNIT
-        return values, kinds, np.searchsorted(starts, offsets)
+        return values, kinds, np.searchsorted(starts, offsets), opens, _UPPER[first]
+
+
+def _named(values: np.ndarray, kinds: np.ndarray, first: np.ndarray, opens: np.ndarray, upper: np.ndarray):
+    """The named reading of template words: values, kinds and the number of the first word of each text."""
+    kinds = np.where(opens & upper & (kinds == _PLAIN), _NAME, kinds)
+    name = kinds == _NAME
+    begins = np.ones(len(kinds), bool)
+    begins[1:] = ~(name[1:] & name[:-1]) | opens[1:]
+    at = np.flatnonzero(begins)
+    if len(at) < len(kinds):
+        place = np.arange(len(kinds)) - at[np.cumsum(begins) - 1]
+        values = np.add.reduceat(np.where(place > 0, mixed(values + place.astype(np.uint64)), values), at)
+    return values, kinds[at], np.searchsorted(at, first)
+
+
+def _matching(ids: pa.Array, key: str, named: bool, values: np.ndarray, kinds: np.ndarray, first: np.ndarray,
+              wanted: np.ndarray | None) -> pa.RecordBatch:
+    """The windows of one reading of some texts."""
+    words = np.where(kinds == _PLAIN, values, _HASHES[kinds])
+    count = max(len(words) - WINDOW_WORDS + 1, 0)
+    hashes = np.full(count, named, np.uint64)
+    for k in range(WINDOW_WORDS if count else 0):
+        hashes = mixed(hashes + words[k:k + count])
+    text = np.searchsorted(first, np.arange(count), "right") - 1
+    keep = np.arange(count) + WINDOW_WORDS <= first[text + 1]
+    if wanted is not None:
+        slots = hashes >> np.uint64(64 - FILTER_BITS)
+        keep &= (wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    at = np.flatnonzero(keep)
+    span = at[:, None] + np.arange(WINDOW_WORDS)
+    fixed = kinds[span] == _PLAIN if len(at) else np.zeros((0, WINDOW_WORDS), bool)
+    slots = np.where(fixed, np.uint64(0), values[span] if len(at) else np.uint64(0)).astype(np.uint64).view(np.int64)
+    return pa.record_batch({
+        key: ids.take(pa.array(text[at])), "named": pa.array(np.full(len(at), named)), "place": at - first[text[at]],
+        "template": hashes[at].view(np.int64),
+        "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW_WORDS, pa.int32()),
+                                          pa.array(slots.reshape(-1)))})
 
 
 def _windows(key: str, wanted: np.ndarray | None):
@@ -78,26 +119,9 @@ def _windows(key: str, wanted: np.ndarray | None):
 
         def handle(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             for rows, data, offsets in text_pieces(batch):
-                values, kinds, first = templates(data, offsets)
-                words = np.where(kinds == _PLAIN, values, _HASHES[kinds])
-                count = max(len(words) - WINDOW_WORDS + 1, 0)
-                hashes = np.zeros(count, np.uint64)
-                for k in range(WINDOW_WORDS if count else 0):
-                    hashes = mixed(hashes + words[k:k + count])
-                text = np.searchsorted(first, np.arange(count), "right") - 1
-                keep = np.arange(count) + WINDOW_WORDS <= first[text + 1]
-                if wanted is not None:
-                    slots = hashes >> np.uint64(64 - FILTER_BITS)
-                    keep &= (wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
-                at = np.flatnonzero(keep)
-                span = at[:, None] + np.arange(WINDOW_WORDS)
-                fixed = kinds[span] == _PLAIN if len(at) else np.zeros((0, WINDOW_WORDS), bool)
-                slots = np.where(fixed, np.uint64(0), values[span] if len(at) else np.uint64(0)).astype(np.uint64).view(np.int64)
-                yield pa.record_batch({
-                    key: rows.column(key).take(pa.array(text[at])), "place": at - first[text[at]],
-                    "template": hashes[at].view(np.int64),
-                    "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW_WORDS, pa.int32()),
-                                                      pa.array(slots.reshape(-1)))})
+                words = templates(data, offsets)
+                for named, (values, kinds, first) in enumerate((words[:3], _named(*words))):
+                    yield _matching(rows.column(key), key, bool(named), values, kinds, first, wanted)
         return handle
     return per_batch(start)
 
@@ -111,7 +135,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
 
     Items of fewer than five words, null texts and empty texts match nothing. Equal items are all reported.
     """
-    shape = "{} long, place long, template long, slots array<long>"
+    shape = "{} long, named boolean, place long, template long, slots array<long>"
     items = saved(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
                   .mapInArrow(_windows("item_id", None), shape.format("item_id")), "items")
     filled = items.select(F.expr(f"shiftrightunsigned(template, {64 - FILTER_BITS})").alias("slot")).distinct().toPandas().slot
@@ -120,18 +144,19 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     wanted = np.packbits(wanted, bitorder="little")
     found = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .mapInArrow(_windows("doc_id", wanted), shape.format("doc_id")))
-    sizes = items.groupBy("item_id").agg(F.countDistinct("place").alias("windows"))
-    sides = items.select("item_id", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"))
-    matches = (found.join(sides, "template").withColumn("shift", F.col("place") - F.col("item_place"))
+    sizes = items.groupBy("item_id", "named").agg(F.countDistinct("place").alias("windows"))
+    sides = items.select("item_id", "named", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"))
+    matches = (found.join(sides, ["template", "named"]).withColumn("shift", F.col("place") - F.col("item_place"))
                .withColumn("values", F.expr("filter(arrays_zip(item_slots, slots), x -> x.slots <> 0)")))
-    passages = (matches.groupBy("doc_id", "item_id", "shift")
+    passages = (matches.groupBy("doc_id", "item_id", "named", "shift")
                 .agg(F.countDistinct("item_place").alias("lined_up"),
                      F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
                 .where("size(values) = size(array_distinct(values.item_slots))"))
-    return (passages.join(sizes, "item_id").withColumn("coverage", F.col("lined_up") / F.col("windows"))
+    return (passages.join(sizes, ["item_id", "named"]).withColumn("coverage", F.col("lined_up") / F.col("windows"))
+            .withColumn("reworded", F.expr("exists(values, x -> x.item_slots <> x.slots)"))
             .where(F.col("coverage") >= coverage).groupBy("doc_id", "item_id")
             .agg(F.max("coverage").alias("coverage"),
-                 F.min(F.expr("exists(values, x -> x.item_slots <> x.slots)")).alias("reworded")))
+                 F.expr("coalesce(min(reworded) filter (where named), min(reworded))").alias("reworded")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

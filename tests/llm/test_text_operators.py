@@ -139,6 +139,18 @@ def test_reworded_questions_are_found(spark):
     assert benchmark_leaks(docs, items.limit(0)).count() == 0
 
 
+def test_questions_with_other_names_are_found(spark):
+    # made-up benchmark questions
+    opened = ("{0} has 12 red apples in a basket. {0} gives 5 of them to a friend at school. "
+              "{0} wants to know how many apples are left now.")
+    inside = "A train leaves {} at 60 km per hour and later it reaches the old harbour of {} after 3 hours of quiet travel"
+    items = spark.createDataFrame([(1, opened.format("Tom")), (2, inside.format("Boston", "Genoa"))], "item_id long, text string")
+    docs = documents(spark, [(1, opened.format("Anna")), (2, inside.format("New York", "San Juan Bay")), (3, opened.format("Mary Ann")),
+                             (4, opened.format("Tom"))])
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in benchmark_leaks(docs, items).collect()) == [
+        (1, 1, True), (2, 2, True), (3, 1, True), (4, 1, False)]
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     story = "A long sentence of the story &amp; more.  " * 6
     plain = (f"<div id=header><a href=/>Home</a></div><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul><p>{story}</p>"
