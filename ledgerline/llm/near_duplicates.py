@@ -52,15 +52,20 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, id_column: st
 def without_near_duplicates(documents: DataFrame) -> DataFrame:
     """``documents`` with one document of each group of near duplicates, all columns unchanged.
 
-    Of rows that repeat the id of a kept document, one stays. Rows without an id all stay.
+    The one with the smallest id stays. Rows are judged by id and text together, so an id that stands for
+    several texts loses only those that repeat another. Of rows equal in both, one stays. Rows without an id all stay.
     """
-    groups = saved(near_duplicate_groups(documents), "groups")
-    dropped = saved(groups.where("not kept and doc_id is not null").select("doc_id").distinct(), "dropped")
-    repeated = saved(groups.where("kept and doc_id is not null").groupBy("doc_id").count().where("count > 1")
-                     .select("doc_id"), "repeated")
-    left = documents.join(dropped, "doc_id", "left_anti")
-    return (left.join(repeated, "doc_id", "left_anti")
-            .unionByName(left.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    keyed = documents.withColumn("_row", F.expr("case when doc_id is not null then xxhash64(doc_id, text) end"))
+    groups = (near_duplicate_groups(keyed, id_column="_row").where("doc_id is not null")
+              .select(F.col("doc_id").alias("_row"), "component_id").distinct())
+    rows = saved(keyed.where("_row is not null").groupBy("_row", "doc_id").count().join(groups, "_row"), "rows")
+    kept = saved(rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row", "count")).alias("first"))
+                 .select("first._row", "first.count"), "kept")
+    dropped = saved(rows.join(kept, "_row", "left_anti").select("_row"), "dropped")
+    repeated = kept.where("count > 1").select("_row")
+    left = keyed.join(dropped, "_row", "left_anti")
+    return (left.join(repeated, "_row", "left_anti")
+            .unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
             .select(documents.columns))
 
 

@@ -101,6 +101,14 @@ def test_near_duplicates_of_a_table_loaded_twice(spark):
     assert sorted(r.doc_id for r in without_near_duplicates(docs).collect()) == list(range(0, 60, 2))
 
 
+def test_ids_of_several_texts_lose_only_near_duplicates(spark):
+    rng = random.Random(12)
+    one, two, three = (sentence(rng, 60) for _ in range(3))
+    docs = documents(spark, [(1, one), (2, one + " end"), (2, two), (3, two), (1, three), (1, three), (None, one), (None, one)])
+    assert sorted((r.doc_id or 0, r.text) for r in without_near_duplicates(docs).collect()) == sorted(
+        [(0, one), (0, one), (1, one), (1, three), (2, two)])
+
+
 def test_components_of_chain_and_star(spark):
     links = [(i, i + 1) for i in range(100, 140)] + [(5, i) for i in range(6, 60)] + [(None, 3), (7, 7)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
