@@ -63,13 +63,15 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 7) -> QualityModel:
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 7,
+                pieces: int = 100 * DICTIONARY_BYTES // PIECE_BYTES) -> QualityModel:
     """Learn from labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad).
 
     At most ``sample`` rows of each label are used, those with the smallest seeded hash of their
     id. One half of them gives the dictionaries; the other half, which the dictionaries haven't
     seen, calibrates the score. Lines that several texts share say nothing about either label and
-    stay out of the dictionaries. With a label missing, every text scores the share of good rows.
+    stay out of the dictionaries. Each dictionary learns from at most ``pieces`` pieces of 2 KB, drawn
+    at random from its texts: by default a hundred times its own size. With a label missing, every text scores the share of good rows.
     """
     rank = F.xxhash64(F.lit(seed), "doc_id")
     chosen = [labels.where(F.col("quality") == value).select("doc_id", "quality").orderBy(rank, "doc_id").limit(sample)
@@ -85,15 +87,15 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, see
     if min(np.bincount(2 * learn + good, minlength=4)) < 8:
         return QualityModel(b"", b"", np.array([np.log((rate + 1e-3) / (1 - rate + 1e-3)), 0, 0, 0, 0, 0]), rate)
     own = ["\n".join(line for line in text.split("\n") if lines[line] == 1).encode() for text in rows.text]
-    dictionaries = [_dictionary([text for text, use in zip(own, learn & (good == value)) if use], seed) for value in (1, 0)]
+    dictionaries = [_dictionary([text for text, use in zip(own, learn & (good == value)) if use], seed, pieces) for value in (1, 0)]
     sizes = [_sizer(content) for content in dictionaries]
     x = np.array([_signals(text, *sizes) for text, use in zip(data, ~learn) if use])
     return QualityModel(*dictionaries, _logistic(x, good[~learn]), rate)
 
 
-def _dictionary(texts: list[bytes], seed: int) -> bytes:
+def _dictionary(texts: list[bytes], seed: int, most: int) -> bytes:
     pieces = [piece for text in texts for piece in _pieces(text)]
-    order = np.random.default_rng(seed).permutation(len(pieces))[:100 * DICTIONARY_BYTES // PIECE_BYTES]
+    order = np.random.default_rng(seed).permutation(len(pieces))[:most]
     pieces = [pieces[i] for i in order]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()

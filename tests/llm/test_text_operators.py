@@ -244,6 +244,7 @@ def test_quality_separates_labels(spark):
     got = quality_scores(docs.union(documents(spark, [(999, None)])), model).where("doc_id >= 150").collect()
     assert all(r.score == model.base_rate if r.doc_id == 999 else (r.score >= 0.3) == (r.doc_id % 2 == 0) for r in got)
     assert {r.score for r in quality_scores(docs, fit_quality(docs.limit(0), labels)).collect()} == {0.5}
+    assert 0 < len(fit_quality(docs.where("doc_id < 150"), labels, pieces=3).good) < len(model.good)
 
 
 def test_nearest_vectors_equal_brute_force(spark):
