@@ -8,6 +8,9 @@ question stands for one value of the document throughout.
 Each text is read in two ways, as a capital at the start of a sentence may or may not begin a name. The
 plain reading takes such words as they are, and each name word by itself. The named reading takes them for
 names, and a run of name words for one name, so that names of any length fit. Either reading may find a question.
+
+A question of fewer than five words is one window of its whole length. It must occur word for word, as so few
+words with placeholders would fit most texts.
 """
 
 from __future__ import annotations
@@ -89,30 +92,32 @@ def _named(values: np.ndarray, kinds: np.ndarray, first: np.ndarray, opens: np.n
 
 
 def _matching(ids: pa.Array, key: str, named: bool, values: np.ndarray, kinds: np.ndarray, first: np.ndarray,
-              wanted: np.ndarray | None) -> pa.RecordBatch:
-    """The windows of one reading of some texts."""
+              wanted: np.ndarray | None, width: int = WINDOW_WORDS) -> pa.RecordBatch:
+    """The windows of one reading of some texts; without ``wanted``, short ones only where they are the whole text."""
     words = np.where(kinds == _PLAIN, values, _HASHES[kinds])
-    count = max(len(words) - WINDOW_WORDS + 1, 0)
+    count = max(len(words) - width + 1, 0)
     hashes = np.full(count, named, np.uint64)
-    for k in range(WINDOW_WORDS if count else 0):
+    for k in range(width if count else 0):
         hashes = mixed(hashes + words[k:k + count])
     text = np.searchsorted(first, np.arange(count), "right") - 1
-    keep = np.arange(count) + WINDOW_WORDS <= first[text + 1]
+    keep = np.arange(count) + width <= first[text + 1]
+    if wanted is None and width < WINDOW_WORDS:
+        keep &= np.diff(first)[text] == width
     if wanted is not None:
         slots = hashes >> np.uint64(64 - FILTER_BITS)
         keep &= (wanted[slots >> np.uint64(3)] >> (slots & np.uint64(7)).astype(np.uint8)) & 1 == 1
     at = np.flatnonzero(keep)
-    span = at[:, None] + np.arange(WINDOW_WORDS)
-    fixed = kinds[span] == _PLAIN if len(at) else np.zeros((0, WINDOW_WORDS), bool)
+    span = at[:, None] + np.arange(width)
+    fixed = kinds[span] == _PLAIN if len(at) else np.zeros((0, width), bool)
     slots = np.where(fixed, np.uint64(0), values[span] if len(at) else np.uint64(0)).astype(np.uint64).view(np.int64)
     return pa.record_batch({
         key: ids.take(pa.array(text[at])), "named": pa.array(np.full(len(at), named)), "place": at - first[text[at]],
         "template": hashes[at].view(np.int64),
-        "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * WINDOW_WORDS, pa.int32()),
+        "slots": pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1) * width, pa.int32()),
                                           pa.array(slots.reshape(-1)))})
 
 
-def _windows(key: str, wanted: np.ndarray | None):
+def _windows(key: str, wanted: np.ndarray | None, short: list[int]):
     """Worker function: the template windows of each text, or those whose hash may be among the wanted ones."""
     def start():
         templates = Templates()
@@ -122,6 +127,9 @@ def _windows(key: str, wanted: np.ndarray | None):
                 words = templates(data, offsets)
                 for named, (values, kinds, first) in enumerate((words[:3], _named(*words))):
                     yield _matching(rows.column(key), key, bool(named), values, kinds, first, wanted)
+                values, kinds, first = words[:3]
+                for width in short:
+                    yield _matching(rows.column(key), key, False, values, np.full_like(kinds, _PLAIN), first, wanted, width)
         return handle
     return per_batch(start)
 
@@ -133,17 +141,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     that numbers, names or units differ. A fixed-size filter of the benchmark's windows goes to the
     executors, so that only windows that may match are shuffled; the join then decides.
 
-    Items of fewer than five words, null texts and empty texts match nothing. Equal items are all reported.
+    Null texts and texts without words match nothing. Equal items are all reported.
     """
     shape = "{} long, named boolean, place long, template long, slots array<long>"
     items = saved(benchmark.select(F.col("item_id").cast("long").alias("item_id"), "text")
-                  .mapInArrow(_windows("item_id", None), shape.format("item_id")), "items")
+                  .mapInArrow(_windows("item_id", None, list(range(1, WINDOW_WORDS))), shape.format("item_id")), "items")
     filled = items.select(F.expr(f"shiftrightunsigned(template, {64 - FILTER_BITS})").alias("slot")).distinct().toPandas().slot
     wanted = np.zeros(1 << FILTER_BITS, bool)
     wanted[filled.to_numpy(np.int64)] = True
     wanted = np.packbits(wanted, bitorder="little")
+    short = [row.width for row in items.select(F.size("slots").alias("width")).distinct().collect() if row.width < WINDOW_WORDS]
     found = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-             .mapInArrow(_windows("doc_id", wanted), shape.format("doc_id")))
+             .mapInArrow(_windows("doc_id", wanted, short), shape.format("doc_id")))
     sizes = items.groupBy("item_id", "named").agg(F.countDistinct("place").alias("windows"))
     sides = items.select("item_id", "named", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"))
     matches = (found.join(sides, ["template", "named"]).withColumn("shift", F.col("place") - F.col("item_place"))

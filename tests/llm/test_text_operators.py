@@ -159,6 +159,14 @@ def test_questions_with_other_names_are_found(spark):
         (1, 1, True), (2, 2, True), (3, 1, True), (4, 1, False)]
 
 
+def test_questions_of_few_words_are_found_word_for_word(spark):
+    # made-up benchmark questions
+    items = spark.createDataFrame([(1, "What is 12 squared?"), (2, "Define entropy."), (3, "?")], "item_id long, text string")
+    docs = documents(spark, [(1, "Quiz: what is 12 squared? And more."), (2, "What is 13 squared?"), (3, "define entropy"), (4, "define"),
+                             (5, "entropy")])
+    assert sorted(map(tuple, benchmark_leaks(docs, items).collect())) == [(1, 1, 1.0, False), (3, 2, 1.0, False)]
+
+
 def test_main_text_leaves_out_page_furniture(spark):
     story = "A long sentence of the story &amp; more.  " * 6
     plain = (f"<div id=header><a href=/>Home</a></div><ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul><p>{story}</p>"
