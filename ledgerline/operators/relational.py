@@ -27,23 +27,6 @@ def join_validity_interval(facts: DataFrame, dim: DataFrame, keys: list[str], da
     return facts.join(d, cond, how).drop(*[f"_d_{k}" for k in keys])
 
 
-def join_range(facts: DataFrame, bands: DataFrame, value_col: str, low_col: str, high_col: str,
-               bucket_size: int | None = None) -> DataFrame:
-    """Theta join of values to [low, high] bands (account numbers to statement ranges).
-
-    With ``bucket_size``, bands are exploded over the buckets they span and values join
-    on their bucket first, turning the nested loop into an equi-join; without it, the
-    bands (a small reference table) are compared to every value.
-    """
-    if bucket_size is None:
-        return facts.join(bands, F.col(value_col).between(F.col(low_col), F.col(high_col)), "left")
-    b = bands.withColumn("_bucket", F.explode(F.sequence(F.floor(F.col(low_col) / bucket_size),
-                                                        F.floor(F.col(high_col) / bucket_size))))
-    f = facts.withColumn("_vbucket", F.floor(F.col(value_col) / bucket_size))
-    return f.join(b, (F.col("_vbucket") == F.col("_bucket")) & F.col(value_col).between(F.col(low_col), F.col(high_col)),
-                  "left").drop("_bucket", "_vbucket")
-
-
 def latest_per_key(df: DataFrame, keys: list[str], order_col: str, value_cols: list[str]) -> DataFrame:
     """Newest values per key (``max_by``), e.g. the latest rate of each currency pair."""
     return df.groupBy(*keys).agg(*[F.max_by(c, order_col).alias(c) for c in value_cols],

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import utc_date_of_micros
 from ledgerline.functions.text import trim_ws
+from ledgerline.operators.sessions import sessions
 from ledgerline.sources.tables import Tables
 
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -202,3 +203,14 @@ def purchases_by_local_hour(spark: SparkSession, root: str) -> DataFrame:
     return local.groupBy((F.weekday("at") + 1).alias("weekday"), F.hour("at").alias("hour")).agg(
         F.count("*").alias("purchases"), F.count_distinct("user_id").alias("buyers"),
         F.sum(F.coalesce("ecommerce.purchase_revenue_in_usd", F.lit(0.0))).alias("revenue"))
+
+
+ACTIVITIES = {"main": "main_time", "product": "product_time", "add_item": "add_item_time", "cart": "cart_time", "checkout": "checkout_time"}
+
+
+def web_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Sessions of shop users, cut by pauses of more than 30 minutes, with the microseconds spent on each activity."""
+    ev = _events(spark, root)
+    seen = ev.select("user_id", "event_timestamp", "event_name", F.md5(F.to_json(F.struct(*ev.columns))).alias("digest")).distinct()
+    found = sessions(seen, "user_id", "event_timestamp", "event_name", ACTIVITIES, "other_time")
+    return found.select("user_id", "session_start", "session_end", "events", *ACTIVITIES.values(), "other_time")

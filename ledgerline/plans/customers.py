@@ -7,10 +7,12 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import utc_date
 from ledgerline.functions.keys import KEY_SEPARATOR, UNKNOWN_KEY, normalize_id
-from ledgerline.functions.text import collapse_spaces, nullify
+from ledgerline.functions.text import collapse_spaces, nullify, trim_ws
 from ledgerline.operators import keymap
 from ledgerline.operators.components import connected_components
+from ledgerline.operators.sessions import state_runs
 from ledgerline.operators.versions import newest_per_key
 from ledgerline.plans.accounts import KEY, bronze_accounts
 from ledgerline.sources.stored import stored
@@ -81,3 +83,21 @@ def rekey_accounts(spark: SparkSession, root: str) -> DataFrame:
     unknown = spark.range(1).select(*[F.lit(UNKNOWN_KEY).alias(c) for c in table.columns])
     return stored(rekey(stored(table.union(unknown), "accounts-old-keys"), key_map, ["_id", "parent_id"])
                   .select(*table.columns), "accounts-hashed-keys")
+
+
+STATUSES = ("deleted", "active", "inactive", "unknown")
+
+
+def account_status_history(spark: SparkSession, root: str) -> DataFrame:
+    """How long each account stayed deleted, active, inactive or of unknown status, from all its deliveries.
+
+    Of deliveries loaded at the same moment the first status in this order counts, so repeated deliveries change nothing.
+    """
+    active = F.lower(trim_ws("is_active"))
+    place = F.when(F.col("_deleted"), 1).when(active.isin("y", "1"), 2).when(active.isin("n", "0"), 3).otherwise(4)
+    states = (Tables(spark, root).accounts_raw
+              .select(trim_ws("source_system").alias("source_system"), normalize_id("customer_id").alias("customer_id"), "_modified", place.alias("status"))
+              .groupBy(*KEY, "_modified").agg(F.min("status").alias("status")))
+    runs = state_runs(states, KEY, "_modified", "status", F.trunc(utc_date("_modified"), "month"))
+    return runs.select(*KEY, "valid_from", "valid_to", F.element_at(F.lit(list(STATUSES)), F.col("status")).alias("status"),
+                       F.date_diff(utc_date("valid_to"), utc_date("valid_from")).alias("days"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,8 @@ from pyspark.sql.types import StringType
 from ledgerline.functions.dates import EARLIEST
 from ledgerline.functions.text import collapse_spaces, shorten, title_case, trim_ws
 from ledgerline.operators.hierarchy import resolve_chains
+from ledgerline.operators.ranges import sum_in_bands
+from ledgerline.plans.invoices import live_lines
 from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 
@@ -103,3 +106,24 @@ def substitute_products(spark: SparkSession, root: str, as_of: dt.date = AS_OF)
     ends = resolve_chains(p, ["product_id"], ["successor_id"], live)
     return ends.filter(F.col("end_product_id").isNotNull()).select(
         "product_id", F.col("end_product_id").alias("current_product_id"), F.col("steps").alias("hops"))
+
+
+def price_band_demand(spark: SparkSession, root: str, width: Decimal = Decimal("0.1")) -> DataFrame:
+    """Per priced product the USD sale lines of all products at prices within ``width`` of its list price.
+
+    Lines are added up per product and price before prices meet the bands, which overlap.
+    """
+    t = Tables(spark, root)
+    sold = live_lines(t.invoice_lines, t.invoice_headers, [], ["product_id", "line_type", "unit_price", "quantity"],
+                      F.col("currency") == "USD", F.col("line_type") == "SALE")
+    quantity = F.sum(F.coalesce("quantity", F.lit(0))).cast("decimal(38,7)")
+    by_price = stored(sold.groupBy("product_id", "unit_price").agg(F.count("*").alias("lines"), quantity.alias("quantity")), "sales-by-price")
+    price = F.col("list_price")
+    bands = t.products.filter(price.isNotNull()).select(
+        F.col("product_id").alias("band"), "list_price", (price * F.lit(1 - width)).alias("low"), (price * F.lit(1 + width)).alias("high"))
+    found = sum_in_bands(by_price.drop("product_id"), bands, "band", "unit_price", "low", "high", ["lines", "quantity"])
+    own = (bands.join(by_price, F.col("band") == F.col("product_id")).filter(F.col("unit_price").between(F.col("low"), F.col("high")))
+           .groupBy("band").agg(F.sum("lines").alias("own_lines")))
+    return bands.join(found, "band", "left").join(own, "band", "left").select(
+        F.col("band").alias("product_id"), "list_price", F.coalesce("lines", F.lit(0)).alias("lines"),
+        F.coalesce("quantity", F.lit(0)).cast("decimal(38,7)").alias("quantity"), F.coalesce("own_lines", F.lit(0)).alias("own_lines"))

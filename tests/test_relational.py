@@ -8,17 +8,6 @@ from ledgerline.functions import udfs
 from ledgerline.operators import relational as rel
 
 
-def test_range_join_bucketed_equals_plain(spark):
-    facts = spark.createDataFrame([(i,) for i in range(0, 1000, 7)] + [(None,)], "acct int")
-    bands = spark.createDataFrame([(0, 99, "A"), (100, 499, "B"), (450, 999, "C")], "lo int, hi int, band string")
-    plain = rel.join_range(facts, bands, "acct", "lo", "hi")
-    bucketed = rel.join_range(facts, bands, "acct", "lo", "hi", bucket_size=64)
-    assert plain.exceptAll(bucketed).count() == 0 and bucketed.exceptAll(plain).count() == 0
-    want = sum(1 for a in range(0, 1000, 7) for lo, hi in [(0, 99), (100, 499), (450, 999)] if lo <= a <= hi) + \
-        sum(1 for a in range(0, 1000, 7) if not any(lo <= a <= hi for lo, hi in [(0, 99), (100, 499), (450, 999)])) + 1
-    assert plain.count() == want
-
-
 def test_validity_and_latest_joins(spark):
     dim = spark.createDataFrame([("k", dt.date(2024, 1, 1), dt.date(2024, 1, 9), "a"),
                                  ("k", dt.date(2024, 1, 10), dt.date(2999, 12, 12), "b")],
