@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import utc_date_of_micros
 from ledgerline.functions.text import trim_ws
 from ledgerline.operators.sessions import sessions
+from ledgerline.sources.nested import flat_tables, with_row_key
+from ledgerline.sources.stored import stored
 from ledgerline.sources.tables import Tables
 
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
@@ -214,3 +216,12 @@ def web_sessions(spark: SparkSession, root: str) -> DataFrame:
     seen = ev.select("user_id", "event_timestamp", "event_name", F.md5(F.to_json(F.struct(*ev.columns))).alias("digest")).distinct()
     found = sessions(seen, "user_id", "event_timestamp", "event_name", ACTIVITIES, "other_time")
     return found.select("user_id", "session_start", "session_end", "events", *ACTIVITIES.values(), "other_time")
+
+
+def flatten_web_events(spark: SparkSession, root: str) -> DataFrame:
+    """The nested clickstream written as flat tables, one of events and one of their items; returns the items with their event."""
+    tables = {name: stored(rows, name) for name, rows in flat_tables(with_row_key(_events(spark, root), "event_key"), "event_key", "events").items()}
+    items = tables["events_items"].drop("element_key", "element_is_present").withColumnRenamed("parent_key", "event_key")
+    fields = [c for c in items.columns if c not in ("event_key", "position")]
+    return items.join(tables["events"].select("event_key", "user_id", "event_timestamp"), "event_key") \
+        .select("event_key", "user_id", "event_timestamp", "position", *fields)

@@ -16,6 +16,12 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at ``path`` on the file system that it names."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def replace_partitions(frame: DataFrame, path: str, partition_by: str) -> str:
     """Write ``frame`` to a table partitioned by one column; only partitions that occur in ``frame`` are replaced.
 
