@@ -46,6 +46,14 @@ def utc_instant(value) -> Column:
     return F.lit(value).cast("timestamp")
 
 
+def local_to_utc(local: str | Column, zone: str) -> Column:
+    """The instant of a local time that was read as UTC; a time that a clock change skips or repeats counts as standard time."""
+    local = col_of(local)
+    first = F.to_utc_timestamp(local, zone)
+    later = first + F.expr("interval 1 hour")
+    return F.when(F.from_utc_timestamp(later, zone) == local, later).otherwise(first)
+
+
 def micros_to_timestamp(micros: str | Column) -> Column:
     """Timestamp of an epoch-microsecond value."""
     return F.timestamp_micros(col_of(micros))

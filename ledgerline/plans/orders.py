@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.functions.dates import local_to_utc
 from ledgerline.functions.text import mask
 from ledgerline.sources.order_files import (ORDER_TYPES, file_stamp, type_order_lines, unify_order_batches,
                                             unify_order_lines)
@@ -181,3 +182,17 @@ def drift_report(batches: DataFrame) -> tuple[DataFrame, DataFrame]:
 def ingest_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     """Conformed order lines of the files whose values fit the declared types."""
     return drift_report(Tables(spark, root).order_batches)[0]
+
+
+def order_file_latency(spark: SparkSession, root: str, zone: str = "America/Chicago") -> DataFrame:
+    """Per order backup file when it was written, its orders, and how long the first of them had waited.
+
+    File names hold the local time of writing in ``zone``; orders are stamped in UTC.
+    """
+    lines = unify_order_lines(Tables(spark, root).order_batches)
+    written = F.try_to_timestamp(F.nullif(F.regexp_extract("ingest_file", "orders-([0-9]{14})", 1), F.lit("")), F.lit("yyyyMMddHHmmss"))
+    first = F.min(F.when(F.col("submitted_at").rlike("^[+-]?[0-9]+$"), F.col("submitted_at").try_cast("bigint")))
+    files = lines.groupBy("ingest_file").agg(F.count_distinct("order_id").alias("orders"), first.alias("first")) \
+        .withColumn("created_at", local_to_utc(written, zone))
+    return files.select(F.col("ingest_file").alias("batch_file"), "created_at", "orders", F.timestamp_seconds("first").alias("first_submitted_at"),
+                        (F.unix_seconds("created_at") - F.col("first")).alias("longest_wait_seconds"))
