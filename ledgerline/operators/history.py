@@ -68,7 +68,8 @@ def load_metrics(before: DataFrame, after: DataFrame, keys: list[str], group_col
     """Inserted, updated, deleted and unchanged key counts between two table states.
 
     inserted: key only after; deleted: live before and flagged deleted after, or gone
-    after; unchanged: every column equal; updated: the rest.
+    after; unchanged: every column equal; updated: live after, and any column differs. A key that was
+    deleted before and after, in another version, counts nowhere.
     """
     cols = [c for c in before.columns if c not in keys]
     b = before.select(*keys, F.struct(*cols).alias("_b"))
@@ -78,7 +79,7 @@ def load_metrics(before: DataFrame, after: DataFrame, keys: list[str], group_col
     in_b, in_a = F.col("_b").isNotNull(), F.col("_a").isNotNull()
     deleted = in_b & ~F.col(f"_b.{deleted_col}") & (~in_a | F.col(f"_a.{deleted_col}"))
     kind = (F.when(~in_b, "inserted").when(deleted, "deleted").when(in_a & same, "unchanged")
-            .when(in_a, "updated").otherwise("gone"))
+            .when(in_a & ~F.col(f"_a.{deleted_col}"), "updated").otherwise("gone"))
     g = j.select(*keys, kind.alias("_kind"))
     return g.groupBy(group_col).agg(*[F.count_if(F.col("_kind") == k).cast("bigint").alias(k)
                                       for k in ("inserted", "updated", "deleted", "unchanged")])

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.rates import DAILY, attach_usd_rate, current_rates, rate_validity
-from ledgerline.sources.stored import stored
+from ledgerline.session import scratch_path
+from ledgerline.sources.stored import read_partitioned, replace_partitions, stored, update_rows
 from ledgerline.sources.tables import Tables
 
 
@@ -15,19 +16,24 @@ def exchange_rate_validity(spark: SparkSession, root: str) -> DataFrame:
     return stored(rate_validity(Tables(spark, root).exchange_rates), "exchange-rates")
 
 
+def with_spot_rates(invoices: DataFrame, rates: DataFrame) -> DataFrame:
+    """``invoices`` with missing spot rates taken from the rate valid on the invoice date; ``_changed`` marks those found."""
+    found = F.col("exchange_spot_rate").isNull() & F.col("_usd_rate").isNotNull()
+    return (attach_usd_rate(invoices, rates, name="_usd_rate").withColumn("_changed", found)
+            .withColumn("restated", F.col("restated") | found)
+            .withColumn("exchange_spot_rate", F.coalesce("exchange_spot_rate", "_usd_rate")).drop("_usd_rate"))
+
+
 def restate_spot_rates(spark: SparkSession, root: str) -> DataFrame:
-    """The invoice header table with missing spot rates filled by the USD rate valid on the invoice date.
+    """The stored invoice header table after its missing spot rates were filled in place; ``restated`` marks them.
 
-    All other columns are written as they were; ``restated`` marks the rates filled in. A second
-    run finds nothing to fill that the first one could.
+    The table has a partition for each month, and only months with a rate to fill are rewritten, so a second run changes nothing.
     """
-    t = Tables(spark, root)
-    missing = F.col("exchange_spot_rate").isNull()
-    filled = attach_usd_rate(t.invoice_headers, t.exchange_rates, name="_usd_rate") \
-        .withColumn("restated", missing & F.col("_usd_rate").isNotNull()) \
-        .withColumn("exchange_spot_rate", F.coalesce("exchange_spot_rate", "_usd_rate"))
-    table = stored(filled.select(*t.invoice_headers.columns, "restated"), "invoice-headers")
-    return table.select("invoice_id", "exchange_spot_rate", "restated")
+    t, path = Tables(spark, root), scratch_path(spark, "invoice-headers")
+    invoices = t.invoice_headers.withColumn("restated", F.lit(False)).withColumn("month", F.trunc("date_invoiced", "month"))
+    replace_partitions(invoices, path, "month")
+    update_rows(invoices, path, "month", lambda rows: with_spot_rates(rows, t.exchange_rates))
+    return read_partitioned(spark, path, invoices).select("invoice_id", "exchange_spot_rate", "restated")
 
 
 def fill_rate_gaps(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ j AS (SELECT coalesce(n.source_system, o.source_system) AS source_system,
              CASE WHEN o.customer_id IS NULL THEN 'inserted'
                   WHEN NOT o._deleted AND (n.customer_id IS NULL OR n._deleted) THEN 'deleted'
                   WHEN n.customer_id IS NOT NULL AND o.company IS NOT DISTINCT FROM n.company AND o.customer_name IS NOT DISTINCT FROM n.customer_name AND o.customer_type IS NOT DISTINCT FROM n.customer_type AND o.address IS NOT DISTINCT FROM n.address AND o.city IS NOT DISTINCT FROM n.city AND o.state IS NOT DISTINCT FROM n.state AND o.postal_code IS NOT DISTINCT FROM n.postal_code AND o.country IS NOT DISTINCT FROM n.country AND o.credit_limit IS NOT DISTINCT FROM n.credit_limit AND o.phone IS NOT DISTINCT FROM n.phone AND o.created_on IS NOT DISTINCT FROM n.created_on AND o.parent_customer_id IS NOT DISTINCT FROM n.parent_customer_id AND o.is_active IS NOT DISTINCT FROM n.is_active AND o._modified IS NOT DISTINCT FROM n._modified AND o._deleted IS NOT DISTINCT FROM n._deleted THEN 'unchanged'
-                  WHEN n.customer_id IS NOT NULL THEN 'updated' END AS kind
+                  WHEN n.customer_id IS NOT NULL AND NOT n._deleted THEN 'updated' END AS kind
       FROM o FULL OUTER JOIN n ON o.source_system = n.source_system AND o.customer_id = n.customer_id)
 SELECT source_system, count(*) FILTER (WHERE kind = 'inserted') AS inserted, count(*) FILTER (WHERE kind = 'updated') AS updated,
        count(*) FILTER (WHERE kind = 'deleted') AS deleted, count(*) FILTER (WHERE kind = 'unchanged') AS unchanged

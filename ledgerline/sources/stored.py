@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.operators.versions import newest_per_key
@@ -37,6 +39,27 @@ def read_partitioned(spark: SparkSession, path: str, like: DataFrame) -> DataFra
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
+def in_partitions(column: str, values: list) -> Column:
+    """Whether a partition column holds one of ``values``, null included."""
+    known = [value for value in values if value is not None]
+    found = F.coalesce(F.col(column).isin(known), F.lit(False))
+    return found | F.col(column).isNull() if len(known) < len(values) else found
+
+
+def update_rows(like: DataFrame, path: str, partition_by: str, change: Callable[[DataFrame], DataFrame]) -> list:
+    """Change rows of a partitioned table in place; returns the partitions rewritten.
+
+    ``change`` returns all rows it gets, with a column ``_changed`` that says which of them it changed. Files of
+    partitions without such rows stay as they are.
+    """
+    table = read_partitioned(like.sparkSession, path, like)
+    touched = [row[0] for row in change(table).filter("_changed").select(partition_by).distinct().collect()]
+    if touched:
+        replace_partitions(change(table.filter(in_partitions(partition_by, touched))).select(*like.columns), path, partition_by)
+        like.sparkSession.catalog.refreshByPath(path)
+    return touched
+
+
 def merge_partitions(batch: DataFrame, path: str, keys: list[str], partition_by: str,
                      order_col: str = "_modified") -> list:
     """Merge ``batch`` into a partitioned table, newest version per key; returns the partitions rewritten.
@@ -47,8 +70,5 @@ def merge_partitions(batch: DataFrame, path: str, keys: list[str], partition_by:
     touched = [row[0] for row in batch.select(partition_by).distinct().collect()]
     if touched:
         target = read_partitioned(batch.sparkSession, path, batch)
-        chosen = F.col(partition_by).isin([value for value in touched if value is not None])
-        if None in touched:
-            chosen = F.coalesce(chosen, F.lit(False)) | F.col(partition_by).isNull()
-        replace_partitions(newest_per_key(target.filter(chosen).unionByName(batch), keys, order_col), path, partition_by)
+        replace_partitions(newest_per_key(target.filter(in_partitions(partition_by, touched)).unionByName(batch), keys, order_col), path, partition_by)
     return touched

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.sources.stored import read_partitioned, replace_partitions, table_exists
+from ledgerline.sources.stored import in_partitions, read_partitioned, replace_partitions, table_exists
 
 TARGET_BYTES = 128 << 20
 
@@ -43,7 +43,7 @@ def compact_partitions(like: DataFrame, path: str, partition_by: str, target_byt
     packed = (data_files(spark, path, partition_by).withColumn("_pack", F.floor(F.coalesce(F.sum("length").over(before), F.lit(0)) / target_bytes))
               .select(F.col("file").alias("_file"), F.col(partition_by).alias("_part"), "_pack"))
     values = F.col(partition_by).cast("string")
-    rows = spark.read.schema(like.schema).parquet(path).filter(_among(partition_by, [row[0] for row in crowded])) \
+    rows = spark.read.schema(like.schema).parquet(path).filter(in_partitions(partition_by, [row[0] for row in crowded])) \
         .select(*like.columns, F.col("_metadata.file_name").alias("_name"))
     together = rows.join(packed, (F.col("_name") == F.col("_file")) & values.eqNullSafe(F.col("_part"))) \
         .repartition(max(1, sum(row.needed for row in crowded)), partition_by, "_pack").select(*like.columns)
@@ -52,13 +52,6 @@ def compact_partitions(like: DataFrame, path: str, partition_by: str, target_byt
     return chosen
 
 
-def _among(column: str, values: list) -> Column:
-    """Whether a partition column holds one of ``values``, null included."""
-    known = [value for value in values if value is not None]
-    found = F.coalesce(F.col(column).isin(*known), F.lit(False)) if known else F.lit(False)
-    return found | F.col(column).isNull() if len(known) < len(values) else found
-
-
 def content_marks(table: DataFrame, partition_by: str) -> DataFrame:
     """Per partition the number of rows and two sums over row hashes, the same for the same rows in any order."""
     columns = sorted(table.columns)
@@ -77,7 +70,7 @@ def copy_partitions(source: DataFrame, path: str, log_path: str, partition_by: s
     wanted = source if within is None else source.filter(within)
     if table_exists(spark, log_path):
         finished = read_log(source, log_path, partition_by).distinct().collect()
-        wanted = wanted.filter(~_among(partition_by, [row[0] for row in finished]))
+        wanted = wanted.filter(~in_partitions(partition_by, [row[0] for row in finished]))
     _copy(wanted, path, log_path, partition_by)
 
 
@@ -92,7 +85,7 @@ def repair_partitions(source: DataFrame, path: str, log_path: str, partition_by:
         same = same & F.col(mark).eqNullSafe(F.col(f"_{mark}"))
     damaged = [row[0] for row in old.join(new, F.col(partition_by).eqNullSafe(F.col("_part")), "left").filter(~same).select(partition_by).collect()]
     if damaged:
-        _copy(source.filter(_among(partition_by, damaged)), path, log_path, partition_by)
+        _copy(source.filter(in_partitions(partition_by, damaged)), path, log_path, partition_by)
     return damaged
 
 

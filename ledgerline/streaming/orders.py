@@ -1,9 +1,8 @@
 """Order stream: quarantine invalid records, drop redeliveries, write orders and items.
 
-Records are JSON text with arrival time. Text that isn't exactly one JSON value is sent, with its arrival time, to a quarantine folder. Redeliveries of
-an order are dropped by streaming de-duplication on the order id (the first arrival
-wins); with ``dedup_horizon`` set, the de-duplication state is bounded by a watermark on
-arrival time, which is right when redeliveries never come later than that horizon.
+Records are JSON text with arrival time. Text that isn't exactly one JSON value is sent, with its arrival time, to a
+quarantine folder. Of an order's deliveries the first to arrive counts: the earliest of its micro-batch, unless an
+earlier batch stored the order already.
 """
 
 from __future__ import annotations
@@ -13,7 +12,9 @@ import os
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.streaming.runner import to_parquet
+from ledgerline.operators.versions import newest_per_key
+from ledgerline.sources.stored import table_exists
+from ledgerline.streaming.runner import state_partitions, to_parquet
 
 ORDER_SCHEMA = ("customerID bigint, orderId bigint, "
                 "products array<struct<productId string, quantity bigint, soldPrice double>>, salesRepId string, "
@@ -41,15 +42,10 @@ def quarantine(parsed: DataFrame) -> DataFrame:
     return parsed.filter(~F.col("_valid")).select("received_at", "value")
 
 
-def valid_orders(parsed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
-    """One row per order id (first arrival), with typed header fields."""
-    v = parsed.filter(F.col("_valid")).withColumn("order_id", F.col("o.orderId"))
-    if dedup_horizon:
-        v = v.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["order_id"])
-    else:
-        v = v.dropDuplicates(["order_id"])
-    return v.select(
-        "order_id", "received_at",
+def typed_orders(parsed: DataFrame) -> DataFrame:
+    """Valid records with typed header fields."""
+    return parsed.filter(F.col("_valid")).select(
+        F.col("o.orderId").alias("order_id"), "received_at",
         F.col("o.customerID").alias("customer_id"), F.col("o.salesRepId").alias("sales_rep_id"),
         F.col("o.shippingAddress.state").alias("shipping_state"),
         F.col("o.shippingAddress").alias("shipping_address"),
@@ -72,34 +68,46 @@ def order_items(orders: DataFrame) -> DataFrame:
                     "submitted_at")
 
 
-def start_order_ingest(events: DataFrame, out_dir: str, checkpoint_dir: str,
-                       dedup_horizon: str | None = None, available_now: bool = True,
+def append_orders(batch: DataFrame, batch_id: int, paths: dict[str, str]) -> None:
+    """Add a micro-batch's new orders and their items to both tables, each order by its earliest delivery.
+
+    Each batch has a folder of its own in both tables, so a batch repeated after a failure replaces what it wrote.
+    """
+    new = newest_per_key(batch, ["order_id"], "received_at", smallest=True)
+    if table_exists(batch.sparkSession, paths["orders"]):
+        stored = batch.sparkSession.read.schema("order_id bigint, batch bigint").parquet(paths["orders"]).filter(F.col("batch") != batch_id)
+        new = new.join(stored.select(F.col("order_id").alias("_known")), F.col("order_id").eqNullSafe(F.col("_known")), "left_anti")
+    order_items(new).write.mode("overwrite").parquet(os.path.join(paths["items"], f"batch={batch_id}"))
+    order_rows(new).write.mode("overwrite").partitionBy("submitted_date").parquet(os.path.join(paths["orders"], f"batch={batch_id}"))
+
+
+def start_order_ingest(events: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True,
                        partitions: int | None = None) -> dict:
-    """Start the three sink queries (quarantine, orders by submitted date, items), each
-    with its own checkpoint. Returns the queries and their output folders."""
+    """Start two queries, each with its own checkpoint: one for the quarantine, one for orders (by batch and submitted
+    date) and their items. Returns the queries and the folders of the three tables."""
     parsed = parse_orders(events)
-    kept = valid_orders(parsed, dedup_horizon)
     paths = {k: os.path.join(out_dir, k) for k in ("quarantine", "orders", "items")}
-    cks = {k: os.path.join(checkpoint_dir, k) for k in paths}
-    queries = {
-        "quarantine": to_parquet(quarantine(parsed), paths["quarantine"], cks["quarantine"], available_now=available_now),
-        "orders": to_parquet(order_rows(kept), paths["orders"], cks["orders"], partition_by=["submitted_date"],
-                             available_now=available_now, partitions=partitions),
-        "items": to_parquet(order_items(kept), paths["items"], cks["items"], available_now=available_now,
-                            partitions=partitions),
-    }
-    return {"queries": queries, "paths": paths}
+    writer = typed_orders(parsed).writeStream.option("checkpointLocation", os.path.join(checkpoint_dir, "orders")) \
+        .foreachBatch(lambda batch, batch_id: append_orders(batch, batch_id, paths))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 second")
+    with state_partitions(events.sparkSession, partitions):
+        orders = writer.start()
+    return {"queries": {"quarantine": to_parquet(quarantine(parsed), paths["quarantine"], os.path.join(checkpoint_dir, "quarantine"),
+                                                 available_now=available_now), "orders": orders}, "paths": paths}
 
 
 def hourly_revenue(events: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
     """Orders and revenue (rounded to cents) per UTC hour of submission.
 
     Invalid records and records without a submission time are skipped before the
-    redelivery de-duplication, so an order counts once in the hour it was submitted.
+    redelivery de-duplication, so an order counts once in the hour it was submitted. With ``dedup_horizon`` the
+    de-duplication forgets orders older than that, which is right when redeliveries never come later.
     """
     parsed = parse_orders(events)
     dated = parsed.filter(F.col("o.submittedAt").isNotNull())
-    kept = valid_orders(dated, dedup_horizon)
+    orders = typed_orders(dated)
+    kept = (orders.withWatermark("received_at", dedup_horizon).dropDuplicatesWithinWatermark(["order_id"]) if dedup_horizon
+            else orders.dropDuplicates(["order_id"]))
     revenue = F.aggregate("products", F.lit(0.0).cast("double"),
                           lambda acc, p: acc + F.coalesce(p["quantity"] * p["soldPrice"], F.lit(0.0)))
     x = kept.select(F.window("submitted_at", "1 hour").alias("w"), revenue.alias("rev"))

@@ -11,6 +11,7 @@ entries again under the same id, which the reader collapses.
 
 from __future__ import annotations
 
+import logging
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerline.operators.versions import newest_per_key
 
+log = logging.getLogger(__name__)
+
 
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
@@ -80,7 +83,7 @@ def read_update_log(spark: SparkSession, path: str, keys: list[str]) -> DataFram
 
 
 def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> list[dict]:
-    """Wait for an available-now query to finish; return its progress reports.
+    """Wait for an available-now query to finish; log and return its progress, one report per trigger.
 
     Without a limit it waits to the end. A query still running after ``timeout_s`` seconds is
     stopped and reported as a ``TimeoutError``, never as a result.
@@ -93,4 +96,6 @@ def run_until_done(query: StreamingQuery, timeout_s: float | None = None) -> lis
     exc = query.exception()
     if exc is not None:
         raise RuntimeError(f"streaming query failed: {exc}")
-    return [p for p in query.recentProgress]
+    for report in query.recentProgress:
+        log.info("stream %s, batch %s: %s rows read", report["name"] or report["id"], report["batchId"], report["numInputRows"])
+    return list(query.recentProgress)

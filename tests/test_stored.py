@@ -7,9 +7,10 @@ import os
 from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
+from ledgerline.operators.history import load_metrics
 from ledgerline.plans import loads
 from ledgerline.plans.customers import rekey
-from ledgerline.sources.stored import merge_partitions, read_partitioned, replace_partitions
+from ledgerline.sources.stored import merge_partitions, read_partitioned, replace_partitions, update_rows
 from ledgerline.sources.tables import Tables
 
 ROWS = "month date, id int, amount int, _modified timestamp"
@@ -74,3 +75,26 @@ def test_rekeying_twice_changes_nothing(spark):
     once = rekey(table, keys, ["id", "parent"]).select("id", "parent")
     assert {tuple(r) for r in once.collect()} == {("h1", "0"), ("h2", "h1"), ("0", "0")}
     assert {tuple(r) for r in rekey(once, keys, ["id", "parent"]).select("id", "parent").collect()} == {("h1", "0"), ("h2", "h1"), ("0", "0")}
+
+
+def test_update_rewrites_only_partitions_with_changed_rows(spark, tmp_out):
+    path = os.path.join(tmp_out, "updated")
+    rows = spark.createDataFrame([row(1, 1, None, 1), row(2, 2, 20, 1), row(2, 3, None, 1), row(3, 4, 40, 1)], ROWS)
+    replace_partitions(rows, path, "month")
+    before = files(path)
+
+    def fill(table):
+        return table.withColumn("_changed", F.col("amount").isNull() & (F.col("id") > 1)).withColumn(
+            "amount", F.when(F.col("_changed"), 0).otherwise(F.col("amount")))
+
+    assert update_rows(rows, path, "month", fill) == [dt.date(2025, 2, 1)] and update_rows(rows, path, "month", fill) == []
+    assert {r.id: r.amount for r in read_partitioned(spark, path, rows).collect()} == {1: None, 2: 20, 3: 0, 4: 40}
+    assert {n: t for n, t in before.items() if "2025-02" not in n}.items() <= files(path).items()
+
+
+def test_load_metrics_of_accounts_deleted_twice(spark):
+    schema = "source string, id int, name string, _deleted boolean"
+    before = spark.createDataFrame([("s", 1, "a", True), ("s", 2, "a", True), ("s", 3, "a", True), ("s", 4, "a", False), ("s", 5, "a", False)], schema)
+    after = spark.createDataFrame([("s", 1, "a", True), ("s", 2, "b", True), ("s", 3, "a", False), ("s", 4, "b", False), ("s", 6, "a", False)], schema)
+    got = load_metrics(before, after, ["source", "id"], "source").first()
+    assert (got.inserted, got.updated, got.deleted, got.unchanged) == (1, 2, 1, 1)

@@ -31,6 +31,20 @@ def order_rows(n0, n, received):
     return rows
 
 
+def test_earliest_delivery_of_a_batch_is_kept(spark, tmp_out):
+    src, out, ck = (os.path.join(tmp_out, n) for n in ("src", "out", "ck"))
+    late, early = dt.datetime(2025, 1, 2), dt.datetime(2025, 1, 1)
+    write_part(spark, order_rows(1, 5, late) + order_rows(1, 5, early), so.EVENT_SCHEMA, src, 0)
+    for day in (3, 4):  # after a restart, later deliveries of stored orders change nothing
+        started = so.start_order_ingest(file_stream(spark, src, so.EVENT_SCHEMA), out, ck)
+        for q in started["queries"].values():
+            run_until_done(q)
+        orders = spark.read.parquet(started["paths"]["orders"])
+        assert orders.count() == 5 and {r[0] for r in orders.select(F.date_format("received_at", "d")).distinct().collect()} == {
+            str(early.astimezone(dt.timezone.utc).day)}
+        write_part(spark, order_rows(1, 5, dt.datetime(2025, 1, day)), so.EVENT_SCHEMA, src, day)
+
+
 def test_order_stream_restart_adds_no_duplicates(spark, tmp_out):
     src, out, ck = (os.path.join(tmp_out, x) for x in ("src", "out", "ck"))
     os.makedirs(src)
