@@ -12,12 +12,12 @@ import hashlib
 import json
 import os
 import re
-from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -28,102 +28,83 @@ from ledgerline.llm.shared import saved
 BYTE_MODEL = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
-# No token of either kind of vocabulary reaches over a blank that follows a printed character.
-SPANS = re.compile(r"(?<=\S)(?= )")
-SLICE_SPANS = 1 << 17
-MEMO_BYTES = 64 << 20
 BLOCK_DOCUMENTS = 1 << 16
 BLOCK_ENTRIES = 1 << 21
 DIGEST = "doc_id {kind}, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
 
 
-def byte_level_tokens(tokenizer: Tokenizer) -> list[bytes]:
-    """The bytes of each token of a byte-level vocabulary.
+# How byte-level vocabularies cut a text before they merge bytes: contractions, words, numbers, signs and white space.
+WORDS = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+LONG_BLANKS = re.compile(r"\s{10000}")
 
-    Such vocabularies write a byte as the Latin-1 character of its number if that one prints, and the others, in
-    order, as the characters from 256 on.
-    """
-    printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printed]
-    byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
-    return [bytes(byte_of.get(c, 0) for c in tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())]
 
+class ByteTokens:
+    """Token ids of a byte-level vocabulary, by the fast encoder where its merges are numbered in their order.
+
+    The fast one can't read very long runs of white space; those texts go to the vocabulary's own library.
+    """
 
-class Aligner(dict):
-    """Aligns texts span by span; the dict remembers the number of each span, the arrays what it holds."""
+    def __init__(self, model: str) -> None:
+        rules = json.loads(model)
+        self.library = Tokenizer.from_str(json.dumps(rules | {"added_tokens": []}))
+        special = {token["id"] for token in rules["added_tokens"]}
+        # A byte is written as the Latin-1 character of its number if that one prints; the others, in order, are
+        # the characters from 256 on.
+        printed = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        others = [b for b in range(256) if b not in printed]
+        byte_of = {chr(b): b for b in printed} | {chr(256 + i): b for i, b in enumerate(others)}
+        vocabulary = rules["model"]["vocab"]
+        self.bytes = [b""] * (1 + max([*vocabulary.values(), *special]))
+        for token, i in vocabulary.items():
+            if i not in special:
+                self.bytes[i] = bytes(byte_of[c] for c in token)
+        merges = [pair.split(" ") if isinstance(pair, str) else pair for pair in rules["model"]["merges"]]
+        ordered = all(vocabulary.get(a + b) == i for i, (a, b) in enumerate(merges, 256))
+        plain = rules["pre_tokenizer"] == {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": True}
+        self.fast = tiktoken.Encoding("bytes", pat_str=WORDS, special_tokens={}, mergeable_ranks={
+            own: i for i, own in enumerate(self.bytes) if own}) if ordered and plain and not rules["normalizer"] else None
+
+    def __call__(self, text: str) -> np.ndarray:
+        if self.fast is None or len(text) >= 10000 and LONG_BLANKS.search(text):
+            return np.array(self.library.encode(text, add_special_tokens=False).ids, np.int64)
+        return self.fast.encode_to_numpy(text, disallowed_special=()).astype(np.int64)
+
+
+class Aligner:
+    """Aligns the tokens of whole texts."""
 
     def __init__(self, byte_model: str, piece_model: bytes) -> None:
-        super().__init__()
-        self.a = Tokenizer.from_str(byte_model)
-        self.b = sentencepiece.SentencePieceProcessor(model_proto=piece_model)
-        self.a_bytes = byte_level_tokens(self.a)
+        self.a, self.b = ByteTokens(byte_model), sentencepiece.SentencePieceProcessor(model_proto=piece_model)
         pieces = [(i, self.b.id_to_piece(i)) for i in range(self.b.get_piece_size())]
-        self.b_bytes = [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
-                        for i, piece in pieces]
-        self.forget()
-
-    def forget(self) -> None:
-        self.clear()
-        self.sizes, self.pairs, self.ends, self.groups, self.held = array("q"), array("q"), array("q", [0]), [], 0
-
-    def __missing__(self, span: str) -> int:
-        a = self.a.encode(span, add_special_tokens=False).ids
-        # The piece model puts a blank before the text itself, but not before an empty one.
-        b = self.b.encode(span[1:]) if span != " " else [self.b.piece_to_id(SPACE)]
-        a_parts, b_parts, whole = [self.a_bytes[i] for i in a], [self.b_bytes[i] for i in b], span.encode()
-        pairs, groups = [], []
-        if b"".join(a_parts) == whole == b"".join(b_parts):
-            i = j = first_i = first_j = 0
-            a_end, b_end = len(a_parts[0]), len(b_parts[0])
-            while True:
-                pairs.append(a[i] * len(self.b_bytes) + b[j])
-                step_a, step_b = a_end <= b_end, b_end <= a_end
-                i, j = i + step_a, j + step_b
-                if step_a and step_b:
-                    groups.append(f"{','.join(map(str, a[first_i:i]))}|{','.join(map(str, b[first_j:j]))}")
-                    first_i, first_j = i, j
-                    if i == len(a):
-                        break
-                a_end += len(a_parts[i]) if step_a else 0
-                b_end += len(b_parts[j]) if step_b else 0
-        self.sizes.extend((len(a), len(b), len(groups)))
-        self.pairs.extend(pairs)
-        self.ends.append(len(self.pairs))
-        self.groups.append(";".join(groups).encode())
-        self.held += 300 + len(whole) + 8 * len(pairs) + len(self.groups[-1])
-        self[span] = number = len(self.groups) - 1
-        return number
+        self.bytes = self.a.bytes, [bytes([int(piece[3:5], 16)]) if self.b.is_byte(i) else piece.replace(SPACE, " ").encode()
+                                    for i, piece in pieces]
+        self.lengths = [np.array([len(own) for own in parts]) for parts in self.bytes]
+        # How an id is written inside a group and at the end of its side of the group.
+        self.labels = [f"{i}{mark}".encode() for parts, end in zip(self.bytes, "|;") for i in range(len(parts)) for mark in (",", end)]
 
     def text(self, text: str | None) -> tuple[tuple[int, int, int, int, str], np.ndarray, np.ndarray]:
         """Token, group and link numbers of a text and a digest of its groups; its id pairs, and the links of each."""
         nothing = (0, 0, 0, 0, ""), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        if not text or SPACE in text:  # the piece model reads the sign for a blank as a blank
+        if not text:
+            return nothing
+        whole, ids = (" " + text).encode(), (self.a(" " + text), np.array(self.b.encode(text), np.int64))
+        if any(b"".join(map(parts.__getitem__, own.tolist())) != whole for parts, own in zip(self.bytes, ids)):
             return nothing
-        spans, sizes, digest, found = SPANS.split(" " + text), np.zeros(3, np.int64), hashlib.sha256(), []
-        for start in range(0, len(spans), SLICE_SPANS):
-            if self.held > MEMO_BYTES:
-                self.forget()
-            numbers = list(map(self.__getitem__, spans[start:start + SLICE_SPANS]))
-            digest.update((b";" if start else b"") + b";".join(map(self.groups.__getitem__, numbers)))
-            own = np.frombuffer(self.sizes, np.int64).reshape(-1, 3)[numbers]
-            if not own[:, 2].all():
-                return nothing
-            sizes += own.sum(axis=0)
-            ends = np.frombuffer(self.ends, np.int64)
-            starts, counts = ends[numbers], np.diff(ends)[numbers]
-            places = np.arange(counts.sum()) + np.repeat(starts - np.cumsum(counts) + counts, counts)
-            found.append(np.unique(np.frombuffer(self.pairs, np.int64)[places], return_counts=True))
-            del ends, starts
-        pairs, links = found[0] if len(found) == 1 else _added(*map(np.concatenate, zip(*found)))
-        return (*map(int, sizes), int(links.sum()), digest.hexdigest()), pairs, links
-
-
-def _added(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in order, and the sum of the values of each."""
-    order = np.argsort(keys, kind="stable")
-    keys = keys[order]
-    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
-    return keys[first], np.add.reduceat(values[order], first)
+        a, b = ids
+        a_ends, b_ends = (np.cumsum(lengths[own]) for lengths, own in zip(self.lengths, ids))
+        # Between two successive ends lies one token of each side: these are the links.
+        ends = np.sort(np.concatenate((a_ends, b_ends)), kind="stable")
+        both = ends[1:] == ends[:-1]
+        cuts, ends = ends[1:][both], ends[np.concatenate((~both, [True]))]
+        pairs = a[np.searchsorted(a_ends, ends)] * len(self.bytes[1]) + b[np.searchsorted(b_ends, ends)]
+        # A group lists its ids of A, then those of B.
+        a_group, b_group = np.searchsorted(cuts, a_ends), np.searchsorted(cuts, b_ends)
+        written = np.empty(len(a) + len(b), np.int64)
+        written[np.arange(len(a)) + np.searchsorted(b_group, a_group)] = 2 * a + (cuts[a_group] == a_ends)
+        written[np.arange(len(b)) + np.searchsorted(a_group, b_group, "right")] = (
+            2 * (len(self.bytes[0]) + b) + (cuts[b_group] == b_ends))
+        groups = b"".join(map(self.labels.__getitem__, written.tolist()))[:-1]
+        return ((len(a), len(b), len(cuts), len(ends), hashlib.sha256(groups).hexdigest()), *np.unique(pairs, return_counts=True))
 
 
 def _united(owner: np.ndarray, word: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -222,7 +203,7 @@ def token_alignment(documents: DataFrame, byte_model_path: str, piece_model_path
     count as documents of their own. Memory is bounded by a block of documents or, if longer, by the longest text.
     """
     with open(byte_model_path, encoding="utf-8") as file:
-        byte_model = json.dumps(json.load(file) | {"added_tokens": []})
+        byte_model = file.read()
     with open(piece_model_path, "rb") as file:
         piece_model = file.read()
     width = sentencepiece.SentencePieceProcessor(model_proto=piece_model).get_piece_size()

@@ -68,15 +68,17 @@ def expected(texts):
                    hashlib.sha256(text.encode()).hexdigest())
 
 
-def test_slices_and_forgetting_change_nothing(monkeypatch):
+def test_long_blanks_and_other_merge_orders_are_read_too():
     with open(PATHS[0], encoding="utf-8") as a, open(PATHS[1], "rb") as b:
-        aligner = alignment.Aligner(a.read(), b.read())
-    text = " ".join(f"word{i % 50} x{i}" for i in range(900))
-    sizes, *own = aligner.text(text)
-    monkeypatch.setattr(alignment, "SLICE_SPANS", 7)
-    monkeypatch.setattr(alignment, "MEMO_BYTES", 9000)
-    again, *parts = aligner.text(text)
-    assert again == sizes and all((x == y).all() for x, y in zip(own, parts))
+        byte_model, piece_model = a.read(), b.read()
+    text = "a" + " \n" * 6000 + "é日 " * 30
+    aligner, slow = (alignment.Aligner(byte_model, piece_model) for _ in range(2))
+    slow.a.fast = None
+    plain = Plain().aligned(text)
+    assert aligner.text(text)[0] == slow.text(text)[0] == (*plain[:3], len(plain[3]), hashlib.sha256(plain[4].encode()).hexdigest())
+    other = alignment.ByteTokens(json.dumps(json.loads(byte_model) | {"pre_tokenizer": {
+        "type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True, "use_regex": True}}))
+    assert other.fast is None and b"".join(other.bytes[i] for i in other("some text")) == b" some text"
 
 
 @pytest.mark.parametrize("entries", [40, 1 << 21])
