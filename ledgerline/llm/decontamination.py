@@ -3,7 +3,11 @@
 Texts become templates: numbers, names and units turn into typed placeholders. Windows of five
 template words are joined between documents and benchmark. A question counts as found where enough
 of its windows line up in a document and its placeholders map consistently: one value of the
-question stands for one value of the document throughout.
+question stands for one value of the document throughout. Words added or left out inside the question
+move its parts apart by a few places, so parts that lie up to ``SLACK_WORDS`` apart count together.
+
+Placeholders alone prove nothing, as all tables of numbers look alike. So the windows with ordinary words
+must line up as well, unless the values are the question's own.
 
 Each text is read in two ways, as a capital at the start of a sentence may or may not begin a name. The
 plain reading takes such words as they are, and each name word by itself. The named reading takes them for
@@ -22,9 +26,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import WordHasher, mixed, per_batch, saved, text_pieces
+from ledgerline.llm.shared import WordHasher, mixed, per_batch, saved, text_pieces, unused_name
 
 WINDOW_WORDS = 5
+SLACK_WORDS = 8
 FILTER_BITS = 22
 UNITS = ("%", "percent", "g", "kg", "mg", "lb", "lbs", "oz", "pounds", "ounces", "grams", "kilograms", "mm", "cm", "m", "km",
          "in", "ft", "inches", "feet", "yards", "meters", "metres", "miles", "kilometers", "kilometres", "l", "ml", "liters",
@@ -153,25 +158,43 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame, coverage: float
     short = [row.width for row in items.select(F.size("slots").alias("width")).distinct().collect() if row.width < WINDOW_WORDS]
     found = (documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
              .mapInArrow(_windows("doc_id", wanted, short), shape.format("doc_id")))
-    sizes = items.groupBy("item_id", "named").agg(F.countDistinct("place").alias("windows"))
-    sides = items.select("item_id", "named", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"))
+    plain = F.array_contains("slots", 0)
+    sizes = items.groupBy("item_id", "named").agg(F.countDistinct("place").alias("windows"),
+                                                  F.countDistinct(F.when(plain, F.col("place"))).alias("plain_windows"))
+    sides = items.select("item_id", "named", F.col("place").alias("item_place"), "template", F.col("slots").alias("item_slots"),
+                         plain.alias("plain"))
     matches = (found.join(sides, ["template", "named"]).withColumn("shift", F.col("place") - F.col("item_place"))
                .withColumn("values", F.expr("filter(arrays_zip(item_slots, slots), x -> x.slots <> 0)")))
-    passages = (matches.groupBy("doc_id", "item_id", "named", "shift")
-                .agg(F.countDistinct("item_place").alias("lined_up"),
-                     F.array_distinct(F.flatten(F.collect_set("values"))).alias("values"))
-                .where("size(values) = size(array_distinct(values.item_slots))"))
-    return (passages.join(sizes, ["item_id", "named"]).withColumn("coverage", F.col("lined_up") / F.col("windows"))
-            .withColumn("reworded", F.expr("exists(values, x -> x.item_slots <> x.slots)"))
-            .where(F.col("coverage") >= coverage).groupBy("doc_id", "item_id")
+    consistent = "size(values) = size(array_distinct(values.item_slots))"
+    parts = (matches.groupBy("doc_id", "item_id", "named", "shift")
+             .agg(F.collect_set("item_place").alias("lined_up"),
+                  F.collect_set(F.when(F.col("plain"), F.col("item_place"))).alias("plain"),
+                  F.collect_set(F.when(F.col("item_slots") == F.col("slots"), F.col("item_place"))).alias("equal"),
+                  F.array_distinct(F.flatten(F.collect_set("values"))).alias("values")).where(consistent))
+    # Each part stands for itself and, in two overlapping rows of sections, together with its neighbours.
+    near = F.expr(f"array(array(0L, shift), array(1L, floor(shift / {SLACK_WORDS})), "
+                  f"array(2L, floor((shift + {SLACK_WORDS // 2}) / {SLACK_WORDS})))")
+    passages = (parts.withColumn("section", F.explode(near)).groupBy("doc_id", "item_id", "named", "section")
+                .agg(*[F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in ("lined_up", "plain", "equal", "values")])
+                .where(consistent).join(sizes, ["item_id", "named"]).withColumn("coverage", F.size("lined_up") / F.col("windows")))
+    proven = (F.size("plain") >= coverage * F.col("plain_windows")) & (F.col("plain_windows") > 0) | (F.size("equal") >= coverage * F.col("windows"))
+    return (passages.withColumn("reworded", F.expr("exists(values, x -> x.item_slots <> x.slots)"))
+            .where((F.col("coverage") >= coverage) & proven).groupBy("doc_id", "item_id")
             .agg(F.max("coverage").alias("coverage"),
                  F.expr("coalesce(min(reworded) filter (where named), min(reworded))").alias("reworded")))
 
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``documents`` without those that hold a benchmark item; rows without an id stay."""
-    leaks = saved(benchmark_leaks(documents, benchmark).select("doc_id").distinct(), "leaks")
-    return documents.join(leaks, "doc_id", "left_anti").select(documents.columns)
+    """``documents`` without those that hold a benchmark item, all columns unchanged.
+
+    Rows are judged by id and text together: an id that stands for two texts loses only the one with the item, and a row
+    without an id is judged like any other.
+    """
+    row = unused_name(documents, "row_key")
+    keyed = documents.withColumn(row, F.xxhash64("doc_id", "text"))
+    leaks = saved(benchmark_leaks(keyed.select(F.col(row).alias("doc_id"), "text"), benchmark)
+                  .select(F.col("doc_id").alias(row)).distinct(), "leaks")
+    return keyed.join(leaks, row, "left_anti").select(documents.columns)
 
 
 def document_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.shared import per_batch, text_pieces, word_spans
@@ -54,23 +54,37 @@ def _letter_groups(data: np.ndarray) -> np.ndarray:
     return ((padded[:-2] * 0x9E37 + padded[1:-1] * 0x79B1 + padded[2:] * 0x85EB) >> np.uint32(3)) % _BUCKETS
 
 
+def _letter_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each letter group (``bucket``) occurs per language; the scripts are counted in the buckets after them."""
+    counts: dict[str, np.ndarray] = {}
+    for batch in batches:
+        for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+            data = np.frombuffer(text.as_py().encode(), np.uint8)
+            own = counts.setdefault(lang, np.zeros(_BUCKETS + 10, np.int64))
+            own[:_BUCKETS] += np.bincount(_letter_groups(data), minlength=_BUCKETS)
+            own[_BUCKETS:] += [np.count_nonzero(_SCRIPTS[data] == 1 << n) for n in range(10)]
+    for lang, own in counts.items():
+        at = np.flatnonzero(own)
+        yield pa.record_batch({"lang": pa.array([lang] * len(at), pa.string()), "bucket": at, "n": own[at]})
+
+
 def fit_languages(documents: DataFrame, sample: int = 2000, seed: int = 5) -> LanguageModel:
     """Learn every language named in the column ``lang``, from at most ``sample`` texts of each.
 
     The sample takes the documents with the smallest seeded hash of their id. Rows without a text or language are left out.
+    Letters are counted where the texts are; only the counts, of fixed size for each language, come to the driver.
     """
     known = documents.where("lang is not null and text is not null and text <> ''")
-    names = sorted(row.lang for row in known.select("lang").distinct().collect())
-    scores, scripts = np.zeros((len(names), _BUCKETS), np.float32), np.zeros(len(names), np.uint16)
-    for k, name in enumerate(names):
-        rows = (known.where(F.col("lang") == name).select("doc_id").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id")
-                .limit(sample))
-        texts = known.where(F.col("lang") == name).join(F.broadcast(rows), "doc_id").select("text").toPandas().text
-        data = np.frombuffer("\n".join(texts).encode(), np.uint8)
-        counts = np.bincount(_letter_groups(data), minlength=_BUCKETS)
-        scores[k] = np.log((counts + 0.1) / (counts.sum() + 0.1 * _BUCKETS))
-        seen = np.array([np.count_nonzero(_SCRIPTS[data] == 1 << n) for n in range(10)])
-        scripts[k] = sum(1 << n for n in np.flatnonzero(seen > 0.01 * seen.sum()).tolist())
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
+    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= sample).drop("place").distinct()
+    counts = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
+              .mapInArrow(_letter_counts, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
+    names = sorted(counts.lang.unique())
+    table = np.zeros((len(names), _BUCKETS + 10), np.int64)
+    table[np.searchsorted(names, counts.lang) if names else [], counts.bucket.to_numpy(np.int64)] = counts.n
+    groups, seen = table[:, :_BUCKETS], table[:, _BUCKETS:]
+    scores = np.log((groups + 0.1) / (groups.sum(axis=1, keepdims=True) + 0.1 * _BUCKETS)).astype(np.float32)
+    scripts = ((seen > 0.01 * seen.sum(axis=1, keepdims=True)) << np.arange(10)).sum(axis=1).astype(np.uint16)
     return LanguageModel(names, scores, scripts)
 
 
@@ -153,7 +167,7 @@ def main_languages(documents: DataFrame, model: LanguageModel, penalty: float =
         text = np.repeat(np.arange(texts), np.diff(first))
         shares = np.bincount(text * size + labels, letters, texts * size).reshape(texts, size)
         total, best = shares.sum(axis=1), shares.argmax(axis=1)
-        known = [n > 0 or any(map(str.isalpha, value.as_py() or "")) for n, value in zip(total.tolist(), rows.column("text"))]
+        known = [any(map(str.isalpha, value.as_py() or "")) for value in rows.column("text")]
         known = np.array(known, bool) & bool(model.names)
         names = [model.names[k] if is_known else "und" for k, is_known in zip(best.tolist(), known.tolist())]
         return pa.record_batch({"doc_id": rows.column("doc_id"), "lang_pred": names,

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import saved
+from ledgerline.llm.shared import saved, unused_name
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLOCK_WORDS = 16
@@ -108,11 +108,12 @@ def mixed_documents(documents: DataFrame, weight: Column, **options) -> DataFram
     The document at the end of a shard's line counts as taken if at least half of it is. Rows that
     repeat an id share what these rows take. A document without words or without an id stays once.
     """
+    copies = unused_name(documents, "copies_taken")
     taken = (mix_sources(documents, weight, **options).where("doc_id is not null and size > 0").groupBy("doc_id")
-             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias("copies_taken")))
+             .agg(F.round(F.sum("taken") / F.sum("size")).cast("int").alias(copies)))
     return (documents.join(taken, "doc_id", "left")
-            .withColumn("copies_taken", F.coalesce("copies_taken", F.lit(1)))
-            .where("copies_taken > 0").withColumn("copies_taken", F.explode(F.expr("sequence(1, copies_taken)")))
+            .withColumn(copies, F.coalesce(copies, F.lit(1)))
+            .where(F.col(copies) > 0).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies))))
             .select(documents.columns))
 
 

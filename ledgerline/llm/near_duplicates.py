@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.shared import WordHasher, per_batch, saved, text_pieces
+from ledgerline.llm.components import connected_components
+from ledgerline.llm.shared import WordHasher, per_batch, saved, text_pieces, unused_name
 from ledgerline.llm.superminhash import band_keys, in_groups, shingle_sets, signatures
-from ledgerline.operators.components import connected_components
 
 # 45 bands of 5 positions miss a pair of similarity 0.75 with a probability of 5 in a million.
 BANDS, BAND_ROWS = 45, 5
@@ -55,17 +55,18 @@ def without_near_duplicates(documents: DataFrame) -> DataFrame:
     The one with the smallest id stays. Rows are judged by id and text together, so an id that stands for
     several texts loses only those that repeat another. Of rows equal in both, one stays. Rows without an id all stay.
     """
-    keyed = documents.withColumn("_row", F.expr("case when doc_id is not null then xxhash64(doc_id, text) end"))
-    groups = (near_duplicate_groups(keyed, id_column="_row").where("doc_id is not null")
-              .select(F.col("doc_id").alias("_row"), "component_id").distinct())
-    rows = saved(keyed.where("_row is not null").groupBy("_row", "doc_id").count().join(groups, "_row"), "rows")
-    kept = saved(rows.groupBy("component_id").agg(F.min(F.struct("doc_id", "_row", "count")).alias("first"))
-                 .select("first._row", "first.count"), "kept")
-    dropped = saved(rows.join(kept, "_row", "left_anti").select("_row"), "dropped")
-    repeated = kept.where("count > 1").select("_row")
-    left = keyed.join(dropped, "_row", "left_anti")
-    return (left.join(repeated, "_row", "left_anti")
-            .unionByName(left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"]))
+    row = unused_name(documents, "row_key")
+    keyed = documents.withColumn(row, F.expr("case when doc_id is not null then xxhash64(doc_id, text) end"))
+    groups = (near_duplicate_groups(keyed, id_column=row).where("doc_id is not null")
+              .select(F.col("doc_id").alias(row), "component_id").distinct())
+    rows = saved(keyed.where(F.col(row).isNotNull()).groupBy(row, "doc_id").agg(F.count("*").alias("times")).join(groups, row), "rows")
+    kept = saved(rows.groupBy("component_id").agg(F.min(F.struct("doc_id", row, "times")).alias("first"))
+                 .select(f"first.{row}", "first.times"), "kept")
+    dropped = saved(rows.join(kept, row, "left_anti").select(row), "dropped")
+    repeated = kept.where("times > 1").select(row)
+    left = keyed.join(dropped, row, "left_anti")
+    return (left.join(repeated, row, "left_anti")
+            .unionByName(left.join(repeated, row, "left_semi").dropDuplicates([row]))
             .select(documents.columns))
 
 

@@ -63,12 +63,12 @@ def _probability(x):
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 7,
+def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, seed: int = 7, longest: int = 1 << 15,
                 pieces: int = 100 * DICTIONARY_BYTES // PIECE_BYTES) -> QualityModel:
     """Learn from labelled documents: ``labels`` has doc_id and quality (1 good, 0 bad).
 
     At most ``sample`` rows of each label are used, those with the smallest seeded hash of their
-    id. One half of them gives the dictionaries; the other half, which the dictionaries haven't
+    id, and of these the texts of up to ``longest`` bytes, which bounds what the driver holds. One half of them gives the dictionaries; the other half, which the dictionaries haven't
     seen, calibrates the score. Lines that several texts share say nothing about either label and
     stay out of the dictionaries. Each dictionary learns from at most ``pieces`` pieces of 2 KB, drawn
     at random from its texts: by default a hundred times its own size. With a label missing, every text scores the share of good rows.
@@ -77,7 +77,7 @@ def fit_quality(documents: DataFrame, labels: DataFrame, sample: int = 4000, see
     chosen = [labels.where(F.col("quality") == value).select("doc_id", "quality").orderBy(rank, "doc_id").limit(sample)
               for value in (1, 0)]
     rows = (documents.select("doc_id", "text").join(F.broadcast(chosen[0].union(chosen[1])), "doc_id")
-            .where("text is not null and text <> ''").toPandas())
+            .where(F.octet_length("text").between(1, longest)).toPandas())
     rows["order"] = [hash((seed, i)) for i in rows.doc_id.tolist()]
     rows = rows.sort_values(["order", "doc_id"])
     good = rows.quality.to_numpy() == 1

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerline.session import has_shared_dir, scratch_path
 
-PIECE_BYTES = 2 << 20
+PIECE_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.Generator(np.random.PCG64(20240131)).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -43,6 +43,14 @@ def with_missing_columns(frame: DataFrame, spark: SparkSession, schema: str) ->
     return frame if frame.columns else spark.createDataFrame([], schema)
 
 
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, longer by as many underscores as it takes to differ from all columns of ``frame``."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def text_pieces(batch: pa.RecordBatch, column: str = "text",
                 limit: int = PIECE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Slices of ``batch`` with about ``limit`` text bytes each, as (rows, bytes, offsets); a null text is empty.
@@ -105,10 +113,15 @@ class WordHasher:
 
 
 def per_batch(make: Callable[[], Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]]):
-    """A function for ``mapInArrow`` that builds its worker state once per task and then handles batch after batch."""
+    """A function for ``mapInArrow`` that builds its worker state once per task and then handles batch after batch.
+
+    Workers go on to other tasks, so buffers that Arrow keeps for reuse are given back at the end.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         handle = make()
         for batch in batches:
             if batch.num_rows:
                 yield from handle(batch)
+        del handle
+        pa.default_memory_pool().release_unused()
     return run

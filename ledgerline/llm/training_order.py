@@ -20,7 +20,7 @@ from ledgerline.session import scratch_path
 
 SEQUENCE_TOKENS = 1024
 SHARD_SEQUENCES = 4096
-MEMO_WORDS = 600_000
+MEMO_BYTES = 96 << 20
 COMPRESSION_LEVEL = 6
 RUN_SEQUENCES = 1024
 ROUNDS = 4
@@ -54,24 +54,24 @@ class Encoder(dict):
         self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.kind = np.dtype("<u2" if self.model.get_piece_size() <= 1 << 16 else "<u4")
         self.end = array(self.kind.char, [self.model.eos_id()]).tobytes()
+        self.held = 0
 
     def __missing__(self, word: str) -> bytes:
         """The ids of a word with the space before it, which the model adds itself."""
         ids = self.model.encode(word[1:].replace(SPACE, " ")) if word != SPACE else [self.model.piece_to_id(SPACE)]
         encoded = self[word] = array(self.kind.char, ids).tobytes()
+        self.held += 200 + 4 * len(word) + len(encoded)
         return encoded
 
     def text(self, text: str) -> bytes:
         """The ids of ``text`` and the end-of-text id."""
-        if len(self) > MEMO_WORDS:
+        if self.held > MEMO_BYTES:
             self.clear()
+            self.held = 0
         words = WORDS.findall(SPACE + text.replace(" ", SPACE)) if text else []
         return b"".join(map(self.__getitem__, words)) + self.end
 
 
-_encoders: dict[bytes, Encoder] = {}
-
-
 def packed_sequences(documents: DataFrame, model: bytes, length: int = SEQUENCE_TOKENS) -> DataFrame:
     """Texts as token ids, packed end to end into sequences of ``length`` ids.
 
@@ -81,7 +81,7 @@ def packed_sequences(documents: DataFrame, model: bytes, length: int = SEQUENCE_
     with that id. A null text counts as empty.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoders.get(model) or _encoders.setdefault(model, Encoder(model))
+        encoder = Encoder(model)
         compress = zstandard.ZstdCompressor(level=COMPRESSION_LEVEL).compress
         task, number, stride = TaskContext.get().partitionId(), 0, length * encoder.kind.itemsize
         parts, ids, held = [], [], 0

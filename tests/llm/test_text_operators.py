@@ -9,6 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
+from ledgerline.llm.components import connected_components
 from ledgerline.llm.decontamination import benchmark_leaks, without_leaks
 from ledgerline.llm.languages import best_path, fit_languages, label_words, language_spans, main_languages
 from ledgerline.llm.main_text import main_text, page_texts
@@ -20,7 +21,6 @@ from ledgerline.llm.superminhash import signatures
 from ledgerline.llm.token_counts import Transducer, Vocabulary, count_text, token_counts
 from ledgerline.llm.training_order import permuted, write_training_order
 from ledgerline.llm.url_filter import AddressModel, Rule, address_parts, ruled
-from ledgerline.operators.components import connected_components
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -54,6 +54,29 @@ def test_token_count_rows(spark):
     assert token_counts(documents(spark, [(1, "a")]).limit(0), MODEL).count() == 0
 
 
+def test_questions_are_found_with_a_word_more_or_less_and_tables_left_alone(spark):
+    question = ("If Maria buys 12 boxes with 30 pencils each and gives 45 pencils to her brother before the lesson starts, "
+                "how many pencils does she still have left over?")
+    words = question.split(" ")
+    numbers = " ".join(str(n * 7 + 3) for n in range(20)) + " is the list from which you take the largest and the smallest value"
+    items = spark.createDataFrame([(1, question), (2, numbers)], "item_id long, text string")
+    texts = ["Note. " + " ".join([*words[:13], "quickly", *words[13:]]), " ".join(words[:13] + words[14:]),
+             " ".join([*words[:13], "sells", *words[14:]]).replace("12", "15").replace("Maria", "Ahmed"),
+             " ".join(str(n * 11 + 5) for n in range(30)), "1 2 3 4 5 6 7 8 9 10 11 12 13 14 15 16 17 18 19 20 21 22 23 24", numbers]
+    got = benchmark_leaks(documents(spark, enumerate(texts)), items).collect()
+    assert sorted((r.doc_id, r.item_id) for r in got) == [(0, 1), (1, 1), (2, 1), (5, 2)]
+
+
+def test_texts_without_letters_have_no_language(spark):
+    rng = random.Random(8)
+    known = documents(spark, [(i, sentence(rng, 40)) for i in range(20)])
+    model = fit_languages(known)
+    signs = ["×", "。", "؟", "٣٤٥", "३४", "12 + 3", "", None]
+    got = main_languages(documents(spark, [*enumerate(signs), (50, "٣ alpha")]), model).collect()
+    assert {r.doc_id: (r.lang_pred, r.score > 0) for r in got} == {**{i: ("und", False) for i in range(len(signs))}, 50: ("en", True)}
+    assert fit_languages(known.limit(0)).names == []
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(0)
     pool = rng.integers(1, 1 << 63, 1500, dtype=np.uint64)
