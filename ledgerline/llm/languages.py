@@ -75,8 +75,12 @@ def fit_languages(documents: DataFrame, sample: int = 2000, seed: int = 5) -> La
     Letters are counted where the texts are; only the counts, of fixed size for each language, come to the driver.
     """
     known = documents.where("lang is not null and text is not null and text <> ''")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id"))
-    chosen = known.select("doc_id", "lang").withColumn("place", place).where(F.col("place") <= sample).drop("place").distinct()
+    # A share of each language's ids that holds about three samples is cut off first, so few rows are left to rank.
+    seeded, sizes = F.xxhash64(F.lit(seed), "doc_id"), documents.where("lang is not null").groupBy("lang").agg(F.count("*").alias("size"))
+    low = F.pmod(seeded, F.lit(1 << 40)) < F.lit(3.0 * sample * (1 << 40)) / F.col("size")
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(F.pmod(seeded, F.lit(1 << 40)), "doc_id"))
+    chosen = (known.select("doc_id", "lang").join(sizes, "lang").where(low).withColumn("place", place)
+              .where(F.col("place") <= sample).select("doc_id", "lang").distinct())
     counts = (known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
               .mapInArrow(_letter_counts, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas())
     names = sorted(counts.lang.unique())
