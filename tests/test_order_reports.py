@@ -47,3 +47,15 @@ def test_order_reports_match_pandas(spark, root):
             text = ssn.iloc[0]
             assert r.ssn_format_error == (re.fullmatch(r"\d{3}-\d{2}-\d{4}", text) is None)
             assert r.sales_rep_ssn == int(re.sub(r"\D", "", text))
+
+
+def test_file_latency_reads_local_times_around_clock_changes(spark, tmp_out):
+    # made-up file lines: order id and submission time in the fixed layout, written at the local times in the names
+    line = f"{'1710000000':<15}{'7':<40}".ljust(409)
+    stamps = {"20240710120000": 17, "20240110120000": 18, "20240310023000": 8, "20241103013000": 7}
+    rows = [(f"orders-{stamp}-x.txt", 0, line) for stamp in stamps] + [("orders-20241399000000-x.txt", 0, "null".ljust(409))]
+    spark.createDataFrame(rows, "batch_file string, line_no int, line string").write.parquet(f"{tmp_out}/order_batches.parquet")
+    got = {r.batch_file[7:21]: r for r in orders.order_file_latency(spark, tmp_out).selectExpr("*", "hour(created_at) as hour", "unix_seconds(created_at) as at").collect()}
+    assert {stamp: got[stamp].hour for stamp in stamps} == stamps
+    assert all(got[stamp].longest_wait_seconds == got[stamp].at - 1710000000 and got[stamp].orders == 1 for stamp in stamps)
+    assert got["20241399000000"].created_at is None and got["20241399000000"].orders == 0
