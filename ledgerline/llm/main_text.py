@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerline.llm.shared import per_batch
 
 # Elements whose content is never shown as text.
-HIDDEN = frozenset("script style noscript template svg math head title iframe object canvas audio video select".split())
+HIDDEN = frozenset("script style noscript template svg annotation annotation-xml head title iframe object canvas audio video select".split())
 # What a head may hold; anything else begins the body, as </head> may be left out.
 HEAD_CONTENT = frozenset("title meta link base basefont bgsound script style noscript template".split())
 # Elements around the article rather than of it.
@@ -33,7 +35,36 @@ figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p
 thead tr ul""".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLE = frozenset(("article", "main"))
+# Elements that group blocks, and those that name what follows.
+GROUPS = frozenset("article center div fieldset form main section td".split())
+HEADINGS = frozenset("h1 h2 h3".split())
 SPACES = re.compile(r"\s+")
+TAG_START = re.compile("<[A-Za-z/!?]")
+
+
+class _Element(NamedTuple):
+    """An open element: what it changed when it began, the block it is or lies in, and its group of blocks."""
+
+    tag: str
+    skip: bool
+    article: bool
+    boxed: bool
+    block: str
+    group: int
+
+
+class _Line(NamedTuple):
+    """A line of text with its tags, linked characters, article region, block element and group of blocks."""
+
+    text: str
+    tags: int
+    linked: int
+    region: int
+    block: str
+    group: int
+
+
+PAGE = _Element("", False, False, False, "", 0)
 
 
 class _Box:
@@ -51,14 +82,16 @@ class _Lines(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, bool]] = []
+        self.open: list[_Element] = []
+        self.counts: Counter[str] = Counter()  # open elements of each kind
+        self.groups = 0
         self.hidden = self.links = self.tags = 0
         self.boxes = [_Box(None)]
         self.within = [self.boxes[0]]
         self.around = [0]  # for each article region the one it lies in
         self.regions = [0]
         self.words: list[tuple[str, _Box, bool]] = []
-        self.raw: list[tuple[list[tuple[str, _Box, bool]], int, int]] = []
+        self.raw: list[tuple[list[tuple[str, _Box, bool]], int, int, _Element]] = []
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag not in HEAD_CONTENT:
@@ -66,7 +99,7 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-            if tag == "p" and self.open and self.open[-1][0] == "p":
+            if tag == "p" and self.open and self.open[-1].tag == "p":
                 self._close(len(self.open) - 1)
         elif tag == "br":
             self.words.append((" ", self.boxes[0], False))
@@ -80,7 +113,11 @@ class _Lines(HTMLParser):
         if boxed:
             self.within.append(_Box(self.within[-1], any(map(APART_NAMES.search, names))))
             self.boxes.append(self.within[-1])
-        self.open.append((tag, skip, tag in ARTICLE, boxed))
+        outer = self.open[-1] if self.open else PAGE
+        self.groups += tag in GROUPS
+        self.open.append(_Element(tag, skip, tag in ARTICLE, boxed, tag if tag in BLOCKS else outer.block,
+                                  self.groups if tag in GROUPS else outer.group))
+        self.counts[tag] += 1
         self.hidden += skip
         self.links += tag == "a"
         if tag in ARTICLE:
@@ -94,27 +131,30 @@ class _Lines(HTMLParser):
         self.tags += 1
         if tag in BLOCKS:
             self.end_line()
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                self._close(at)
-                break
+        self._close_last(tag)
 
     def _end_head(self, anywhere: bool = False) -> None:
-        if self.hidden and (self.open[-1][0] == "head" or anywhere):
-            at = next((at for at, own in enumerate(self.open) if own[0] == "head"), None)
-            if at is not None:
-                self._close(at)
+        if self.hidden and (self.open[-1].tag == "head" or anywhere):
+            self._close_last("head")
+
+    def _close_last(self, tag: str) -> None:
+        if self.counts[tag]:
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
+            self._close(at)
 
     def _close(self, at: int) -> None:
-        for tag, skip, article, boxed in self.open[at:]:
-            self.hidden -= skip
-            del self.regions[len(self.regions) - article:]
-            del self.within[len(self.within) - boxed:]
-            self.links -= tag == "a"
+        for element in self.open[at:]:
+            self.counts[element.tag] -= 1
+            self.hidden -= element.skip
+            del self.regions[len(self.regions) - element.article:]
+            del self.within[len(self.within) - element.boxed:]
+            self.links -= element.tag == "a"
         del self.open[at:]
 
     def handle_data(self, data: str) -> None:
-        if self.hidden and self.open[-1][0] == "head" and not data.isspace():
+        if self.hidden and self.open[-1].tag == "head" and not data.isspace():
             self._end_head()
         if not self.hidden:
             self.words.append((data, self.within[-1], bool(self.links)))
@@ -123,19 +163,19 @@ class _Lines(HTMLParser):
 
     def end_line(self) -> None:
         if self.words:
-            self.raw.append((self.words, self.tags, self.regions[-1]))
+            self.raw.append((self.words, self.tags, self.regions[-1], self.open[-1] if self.open else PAGE))
             self.words, self.tags = [], 0
 
-    def lines(self) -> list[tuple[str, int, int, int]]:
-        """Text, tags, linked characters and article region of each line that isn't furniture."""
+    def lines(self) -> list[_Line]:
+        """The lines that aren't furniture."""
         self._show_wrappers()
         lines, tags = [], 0
-        for words, own_tags, region in self.raw:
+        for words, own_tags, region, element in self.raw:
             tags += own_tags
             words = [(data, linked) for data, box, linked in words if box.shown]
             text = SPACES.sub(" ", "".join(data for data, _ in words)).strip()
             if text:
-                lines.append((text, tags, sum(len(data) for data, linked in words if linked), region))
+                lines.append(_Line(text, tags, sum(len(data) for data, linked in words if linked), region, element.block, element.group))
                 tags = 0
         return lines
 
@@ -170,28 +210,56 @@ class _Lines(HTMLParser):
 def main_text(html: str | None, deviation: float = 1.0) -> str:
     """The article of a page as blocks joined by two line feeds; empty if there is none.
 
-    Menus, headers, footers, sidebars, notices, adverts, forms, comments and anything hidden are left out
+    Menus, headers, footers, sidebars, notices, adverts, forms, comments, scripts and styles are left out
     by their elements and names, unless a form or a name turns out to wrap the article. Each remaining line's
     text-to-tag ratio is smoothed over its neighbours, and two clusters of ratios part content from the rest.
     If an article or main element holds more content than lies outside all of them, the text is that of every
-    such element with content and of those around it, short lines too; else it is the content lines.
+    such element with content and of those around it, short lines too; else it is the content lines with the
+    title and the short blocks that belong to them. A tag that the end of the page cuts off is left out.
     """
+    html = html or ""
+    unfinished = TAG_START.search(html, html.rfind(">") + 1)
     parser = _Lines()
-    parser.feed(html or "")
+    parser.feed(html[:unfinished.start()] if unfinished else html)
     parser.close()
     parser.end_line()
     lines = parser.lines()
-    keep = content_lines(np.array([max(len(text) - 2 * linked, 0) / (tags + 1) for text, tags, linked, _ in lines]), deviation)
+    keep = content_lines(np.array([max(len(text) - 2 * linked, 0) / (tags + 1) for text, tags, linked, *_ in lines]), deviation)
     sizes: dict[int, int] = {}
-    for (text, _, _, region), kept in zip(lines, keep):
-        sizes[region] = sizes.get(region, 0) + len(text) * bool(kept)
-    marked = max(sizes, key=sizes.__getitem__, default=0) > 0
+    for line, kept in zip(lines, keep):
+        sizes[line.region] = sizes.get(line.region, 0) + len(line.text) * bool(kept)
+    if not max(sizes, key=sizes.__getitem__, default=0):
+        return "\n\n".join(line.text for line, kept in zip(lines, with_short_blocks(lines, keep)) if kept)
     chosen = {0}
     for region in (region for region, size in sizes.items() if size):
         while region not in chosen:
             chosen.add(region)
             region = parser.around[region]
-    return "\n\n".join(line[0] for line, kept in zip(lines, keep) if (line[3] and line[3] in chosen if marked else kept))
+    return "\n\n".join(line.text for line in lines if line.region and line.region in chosen)
+
+
+def with_short_blocks(lines: list[_Line], content: np.ndarray, reach: int = 4) -> np.ndarray:
+    """Content lines and the short ones among and next to them; two or more lines in a row that are only links part them.
+
+    Before the first and after the last content line, lines in the same group of blocks belong to the article, and so
+    does a heading at most ``reach`` lines before it with what lies between.
+    """
+    links = np.array([line.linked >= len(line.text) for line in lines], bool)
+    menu = links & (np.append(links[1:], False) | np.append(False, links[:-1]))
+    groups = {line.group for line, kept in zip(lines, content) if kept}
+    keep = content.copy()
+    ends = [-1, *np.flatnonzero(menu).tolist(), len(lines)]
+    for before, after in zip(ends, ends[1:]):
+        found = np.flatnonzero(content[before + 1:after]) + before + 1
+        if len(found):
+            first, last = int(found[0]), int(found[-1])
+            while first - 1 > before and lines[first - 1].group in groups:
+                first -= 1
+            titles = [at for at in range(max(before + 1, first - reach), first) if lines[at].block in HEADINGS]
+            while last + 1 < after and lines[last + 1].group in groups:
+                last += 1
+            keep[min([first, *titles[-1:]]):last + 1] = True
+    return keep
 
 
 def content_lines(ratios: np.ndarray, deviation: float = 1.0) -> np.ndarray:

@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import time
 
 import numpy as np
 import pytest
@@ -224,6 +225,24 @@ def test_main_text_of_several_articles():
     assert main_text(f"{menu}<main><h1>Title</h1><p>Intro.</p>{parts}</main><p>Imprint</p>") == "\n\n".join(["Title", "Intro.", *want])
 
 
+def test_main_text_keeps_short_blocks_of_unmarked_articles():
+    line = "A long sentence of the story and more. " * 6
+    text, story = line.strip(), f"<p>{line}</p>"
+    menu = "<ul><li><a href=a>One</a></li><li><a href=b>Two</a></li></ul>"
+    footer = "<div><a href=c>Imprint</a></div><div><a href=d>Privacy</a></div><div>Some House</div>"
+    body = f"<h1>Title</h1><p>By Jane</p>{story}<p>No.</p><p>Why?</p>{story}<p>As <math><mi>a</mi><mo>=</mo><mi>b</mi></math></p>{story}<p>He left.</p>"
+    want = "\n\n".join(["Title", "By Jane", text, "No.", "Why?", text, "As a=b", text, "He left."])
+    assert main_text(f"<body>{menu}<div>{body}</div>{footer}") == want
+    assert main_text(f"<body><h1>Some House</h1>{menu}{body}{footer}") == want
+
+
+def test_main_text_of_unclosed_tags_takes_time_in_proportion():
+    started = time.monotonic()
+    for piece in ("<div>x", "<i>x</b>", "<a b='", "<!--x", "<form>x"):
+        main_text(piece * 50_000)
+    assert time.monotonic() - started < 60
+
+
 def test_rules_and_learned_addresses(spark):
     rules = [Rule("allow", "com", "/"), Rule("block", "shop.com", "/x/"), Rule("block", "bad.org", "/")]
     urls = ["http://a.com/1", "https://M.Shop.com/x/1?q#f", "http://shop.com", "http://notshop.com/x/1", "nothing", None]
