@@ -115,6 +115,24 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_large_groups_of_near_copies_in_small_blocks(spark):
+    rng, rows = random.Random(5), []
+    start = sentence(rng, 80).split(" ")
+    for i in range(160):  # each text differs from the one before in a word, so the ends of the chain have nothing in common
+        start[i % 80] = f"other{i}"
+        rows.append((i, " ".join(start)))
+    page = sentence(rng, 80)
+    rows += [(i, f"{page} {sentence(rng, 3 + 27 * (i % 5 == 0))}") for i in range(200, 300)]  # some are too long to be linked
+    sets = {i: {tuple(text.lower().split()[k:k + 5]) for k in range(len(text.split()) - 4)} for i, text in rows}
+    component = {i: i for i in sets}
+    for a, b in itertools.combinations(sorted(sets), 2):
+        if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]) and component[a] != component[b]:
+            low, high = sorted((component[a], component[b]))
+            component = {i: low if c == high else c for i, c in component.items()}
+    got = near_duplicate_groups(documents(spark, rows), block_shingles=12 * 4096).collect()
+    assert {r.doc_id: r.component_id for r in got} == component
+
+
 def test_near_duplicates_of_a_table_loaded_twice(spark):
     rng, rows = random.Random(11), []
     for i in range(0, 60, 2):
