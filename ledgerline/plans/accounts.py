@@ -20,10 +20,9 @@ from ledgerline.functions.keys import hash_key, normalize_id
 from ledgerline.functions.text import PLACEHOLDERS, clean_text, nullify, trim_ws
 from ledgerline.operators import history, keymap
 from ledgerline.operators.hierarchy import resolve_chains
-from ledgerline.operators.merge import merge_newest
 from ledgerline.operators.versions import newest_per_key
 from ledgerline.session import scratch_path
-from ledgerline.sources.stored import read_partitioned, replace_partitions, stored
+from ledgerline.sources.stored import merged_table, read_partitioned, replace_partitions, stored
 from ledgerline.sources.tables import Tables
 
 KEY = ["source_system", "customer_id"]
@@ -51,11 +50,13 @@ def bronze_accounts(raw: DataFrame, placeholders: bool = True) -> DataFrame:
 
 def account_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Bronze account table over all deliveries, written and read back."""
-    return stored(load_bronze_delivery(None, _accounts(spark, root)), "accounts-bronze")
+    return load_bronze_delivery(_accounts(spark, root), scratch_path(spark, "accounts-bronze"))
 
 
-def load_bronze_delivery(target: DataFrame | None, delivery: DataFrame) -> DataFrame:
-    """Merge one raw delivery into the bronze table (upsert by newest version).
+def load_bronze_delivery(delivery: DataFrame, path: str) -> DataFrame:
+    """Merge one raw delivery into the bronze table at ``path`` (upsert by newest version); returns the table.
+
+    The table is partitioned by source system, so files of sources that delivered nothing stay as they are.
 
     The delivery is cleaned and reduced to one version per key, then merged so that the
     newest version wins whatever order deliveries arrive in. A null key stops the load when
@@ -65,7 +66,7 @@ def load_bronze_delivery(target: DataFrame | None, delivery: DataFrame) -> DataF
     for key in KEY:
         stop = F.raise_error(F.lit(f"account delivery has a null {key}")).cast("string")
         batch = batch.withColumn(key, F.coalesce(key, stop))
-    return batch if target is None else merge_newest(target, batch, KEY)
+    return merged_table(batch, path, KEY, "source_system")
 
 
 # ---------------------------------------------------------------- silver

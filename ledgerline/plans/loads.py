@@ -10,10 +10,10 @@ from pyspark.sql.types import StringType
 
 from ledgerline.functions.dates import EARLIEST, utc_date, utc_instant
 from ledgerline.functions.text import trim_ws
-from ledgerline.operators.merge import merge_newest
 from ledgerline.operators.versions import newest_per_key, with_key_count
 from ledgerline.plans.invoices import LINE_KEY
-from ledgerline.sources.stored import stored
+from ledgerline.session import scratch_path
+from ledgerline.sources.stored import merged_table, stored, table_exists
 from ledgerline.sources.tables import Tables
 
 MARK = dt.datetime(2025, 3, 1)
@@ -75,28 +75,23 @@ def bronze_lines(lines: DataFrame) -> DataFrame:
 
 def invoice_line_bronze_load(spark: SparkSession, root: str) -> DataFrame:
     """Bronze invoice line table with the newest cleaned version of every line, from a first load of all deliveries."""
-    return load_lines(Tables(spark, root).invoice_lines)[0]
+    return load_lines(Tables(spark, root).invoice_lines, scratch_path(spark, "invoice-lines-bronze"))
 
 
-def load_lines(source: DataFrame, lines: DataFrame | None = None, marks: DataFrame | None = None,
-               lookback_days: int = 2) -> tuple[DataFrame, DataFrame]:
-    """Load what ``source`` got since the stored mark into the bronze line table; returns the new (table, load state).
+def load_lines(source: DataFrame, path: str, lookback_days: int = 2, invoices_per_part: int = 1_000_000) -> DataFrame:
+    """Load what ``source`` got since the last load into the bronze line table under ``path``; returns the table.
 
-    Both are written and read back; hand them to the next load. Without them, everything is loaded.
+    Rows at or after the stored mark minus the lookback are merged, newest version per line. The table is
+    partitioned by ranges of invoice ids, so only ranges with delivered lines are rewritten. The new mark is
+    stored last: a load that stops halfway is simply run again.
     """
-    mark = marks.first().mark if marks is not None else None
-    state, _ = load_lines_incremental(source, lines, mark or dt.datetime(1900, 1, 10), lookback_days)
-    table = stored(state, "invoice-lines-bronze")
-    return table, stored(table.agg(F.max("_modified").alias("mark")), "invoice-lines-mark")
-
-
-def load_lines_incremental(source: DataFrame, target: DataFrame | None, mark, lookback_days: int = 2) -> tuple[DataFrame, DataFrame]:
-    """One incremental bronze load: read rows at or after the stored mark minus the
-    lookback, merge them as newest-version upserts, and return (new state, new mark)."""
-    batch = bronze_lines(incremental_read(source, mark, lookback_days, live_only=False))
-    state = batch if target is None else merge_newest(target, batch, LINE_KEY)
-    new_mark = state.agg(F.max("_modified").alias("mark"))
-    return state, new_mark
+    spark, marks = source.sparkSession, f"{path}/mark"
+    mark = spark.read.parquet(marks).first().mark if table_exists(spark, marks) else None
+    batch = bronze_lines(incremental_read(source, mark or dt.datetime(1900, 1, 10), lookback_days, live_only=False))
+    ranged = batch.withColumn("id_range", F.floor(F.col("invoice_id") / invoices_per_part))
+    table = merged_table(ranged, f"{path}/lines", LINE_KEY, "id_range").drop("id_range")
+    table.agg(F.max("_modified").alias("mark")).write.mode("overwrite").parquet(marks)
+    return table
 
 
 # ---------------------------------------------------------------- checks

@@ -60,6 +60,16 @@ def update_rows(like: DataFrame, path: str, partition_by: str, change: Callable[
     return touched
 
 
+def merged_table(batch: DataFrame, path: str, keys: list[str], partition_by: str) -> DataFrame:
+    """The table at ``path`` after merging ``batch``, which has one row per key; the first batch creates it."""
+    if table_exists(batch.sparkSession, path):
+        merge_partitions(batch, path, keys, partition_by)
+        batch.sparkSession.catalog.refreshByPath(path)
+    else:
+        replace_partitions(batch, path, partition_by)
+    return read_partitioned(batch.sparkSession, path, batch)
+
+
 def merge_partitions(batch: DataFrame, path: str, keys: list[str], partition_by: str,
                      order_col: str = "_modified") -> list:
     """Merge ``batch`` into a partitioned table, newest version per key; returns the partitions rewritten.

@@ -1,4 +1,4 @@
-"""Written tables: partition merges, reloads of one source, and loads that continue from a stored mark."""
+"""Written tables: partition merges, reloads of one source, and changes in place."""
 
 import datetime as dt
 import glob
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.components import connected_components
 from ledgerline.operators.history import load_metrics
-from ledgerline.plans import loads
 from ledgerline.plans.customers import rekey
 from ledgerline.sources.stored import merge_partitions, read_partitioned, replace_partitions, update_rows
-from ledgerline.sources.tables import Tables
 
 ROWS = "month date, id int, amount int, _modified timestamp"
 
@@ -53,15 +51,6 @@ def test_reload_of_one_source_leaves_the_others(spark, tmp_out):
     assert {tuple(r) for r in read_partitioned(spark, path, old).collect()} == {("a", 9), ("b", 3)}
 
 
-def test_line_load_continues_from_its_mark(spark, root):
-    lines = Tables(spark, root).invoice_lines
-    early = lines.filter(F.col("_modified") < F.lit("2024-09-01").cast("timestamp"))
-    table, marks = loads.load_lines(lines, *loads.load_lines(early))
-    full = loads.bronze_lines(lines)
-    assert table.exceptAll(full).isEmpty() and full.exceptAll(table).isEmpty()
-    assert marks.first().mark == lines.agg(F.max("_modified")).first()[0]
-
-
 def test_components_of_chains_stars_and_repeats(spark):
     chain = [(f"n{i:03}", f"n{i + 1:03}") for i in range(40)]
     links = [*chain, *[("z", f"s{i}") for i in range(9)], ("s1", "z"), ("q", "q"), (None, "n000")]
