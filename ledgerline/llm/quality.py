@@ -104,11 +104,20 @@ def _dictionary(texts: list[bytes], seed: int, most: int) -> bytes:
 
 
 def _logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.01) -> np.ndarray:
+    """Weights of a ridge-penalised logistic fit. A Newton step is halved until it lowers the loss: on labels that are almost separable, whole steps diverge."""
+    def loss(weights):
+        z = x @ weights
+        return np.logaddexp(0, z).sum() - z[y].sum() + ridge / 2 * weights @ weights
+
     weights = np.zeros(x.shape[1])
-    for _ in range(50):
+    for _ in range(100):
         p = _probability(x @ weights)
         slope = x.T @ (p - y) + ridge * weights
-        weights -= np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(len(weights)), slope)
+        step = np.linalg.solve((x * (p * (1 - p) + 1e-6)[:, None]).T @ x + ridge * np.eye(len(weights)), slope)
+        now = loss(weights)
+        while slope @ step > 1e-9 and loss(weights - step) > now - 1e-4 * slope @ step:
+            step /= 2
+        weights -= step
     return weights
 
 

@@ -17,7 +17,7 @@ from ledgerline.llm.main_text import main_text, page_texts
 from ledgerline.llm.mixing import apportion, cyclic_weights, mix_sources, mixed_documents
 from ledgerline.llm.near_duplicates import near_duplicate_groups, without_near_duplicates
 from ledgerline.llm.nearest import nearest_vectors
-from ledgerline.llm.quality import fit_quality, quality_scores
+from ledgerline.llm.quality import _logistic, fit_quality, quality_scores
 from ledgerline.llm.superminhash import signatures
 from ledgerline.llm.token_counts import Transducer, Vocabulary, count_text, token_counts
 from ledgerline.llm.training_order import permuted, write_training_order
@@ -315,6 +315,17 @@ def test_quality_separates_labels(spark):
     assert 0 < len(fit_quality(docs.where("doc_id < 150"), labels, pieces=3).good) < len(model.good)
 
 
+def test_quality_fit_settles_on_almost_separable_labels():
+    rng, good = np.random.default_rng(4), np.arange(100) % 2 == 0
+    a = np.where(good, 1, -1) * rng.lognormal(-1, 1.5, 100) + rng.normal(0, 0.02, 100)
+    b = -rng.lognormal(0, 1, 100)
+    x = np.column_stack([np.ones(100), a, b, a * abs(a), b * b, a * b])
+    weights = _logistic(x, good)
+    chance = 1 / (1 + np.exp(np.clip(-x @ weights, -500, 500)))
+    assert abs(x.T @ (chance - good) + 0.01 * weights).max() < 0.01  # the least loss, where its slope is 0
+    assert ((chance >= 0.3) == good).mean() > 0.9
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(6)
     vectors = {i: np.round(rng.normal(0, 0.2, 20), 1).tolist() for i in range(1500)}
