@@ -8,7 +8,7 @@ import pytest
 
 from ledgerline.operators.relational import spread
 from ledgerline.plans.finance import settlement_discount_by_line
-from ledgerline.plans.sales import top_three_products_per_customer
+from ledgerline.plans.sales import sales_tax_report, top_three_products_per_customer
 
 HEADERS = ("invoice_id long, source_system string, customer_id string, ship_to_state string, "
            "settlement_discount decimal(22,7), _deleted boolean")
@@ -38,6 +38,7 @@ def test_spread_adds_partitions_as_rows_grow(spark):
 QUERIES = [
     (settlement_discount_by_line, 27, (0, 1, Decimal(2), Decimal("0.04"))),
     (top_three_products_per_customer, 1, ("erp", "c1", "p3", "p2", "p1")),
+    (sales_tax_report, 1, ("NY", Decimal(54), Decimal("0.9"), Decimal("53.1"), Decimal(90), Decimal(0))),
 ]
 
 
